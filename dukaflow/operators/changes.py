@@ -155,17 +155,30 @@ def decode_date_time(messages: DataFrame, topic: str = TRANSACTIONS_TOPIC) -> Da
 
 # -------------------------------------------------------------- envelopes
 
-def parse_envelopes(envelopes: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
-    """Topic rows -> ``keep`` columns, ``is_object``, ``tombstone`` and the envelope fields."""
+def envelope_schema(image: T.StructType | None = None) -> T.StructType:
+    """Envelope schema; row images as raw JSON text, or parsed against ``image``."""
+    if image is None:
+        return ENVELOPE_SCHEMA
+    return T.StructType([T.StructField("before", image), T.StructField("after", image),
+                         *[f for f in ENVELOPE_SCHEMA.fields if f.name not in ("before", "after")]])
+
+
+def parse_envelopes(envelopes: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset"),
+                    image: T.StructType | None = None) -> DataFrame:
+    """Topic rows -> ``keep`` columns, ``tombstone``, ``is_object`` and the envelope fields.
+
+    With ``image`` the before/after images are parsed in the same pass; an
+    image that is not a JSON object then reads as null.
+    """
     text = F.col("value").cast("string")
-    env = decode_json(text, ENVELOPE_SCHEMA)
+    env = decode_json(text, envelope_schema(image))
     return envelopes.select(
         *keep,
         F.col("value").isNull().alias("tombstone"),
         is_json_object(text).alias("is_object"),
         env["op"].alias("op"),
-        env["before"].alias("before_json"),
-        env["after"].alias("after_json"),
+        env["before"].alias("before"),
+        env["after"].alias("after"),
         env["source"].alias("source"),
         env["ts_ms"].alias("ts_ms"),
     )
@@ -175,7 +188,8 @@ def unwrap_changes(envelopes: DataFrame) -> DataFrame:
     """Envelopes -> operation and new row image; deletes, tombstones and junk give no row."""
     env = parse_envelopes(envelopes)
     return (env.filter(F.col("is_object") & F.col("op").isin(*UPSERT_OPS))
-            .select("partition", "offset", "op", F.col("source.table").alias("source_table"), "after_json"))
+            .select("partition", "offset", "op", F.col("source.table").alias("source_table"),
+                    F.col("after").alias("after_json")))
 
 
 def route_tables(envelopes: DataFrame, allowed: tuple[str, ...] = ("public.transactions",)) -> DataFrame:
@@ -202,35 +216,32 @@ def transaction_envelopes(envelopes: DataFrame, topic: str = TRANSACTIONS_TOPIC,
                           keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Envelopes of the transaction table: ``keep``, ``op``, ``status`` and the decoded after image.
 
-    ``status`` is 'line' for an insert or snapshot read with a readable row
-    image, 'skipped' for a tombstone, 'update' or 'delete' for those
-    operations, and 'undecodable' otherwise.
+    ``status`` is 'line' for an insert or snapshot read with a row image,
+    'skipped' for a tombstone, 'update' or 'delete' for those operations, and
+    'undecodable' otherwise.  Envelopes of other source tables are dropped.
     """
-    env = parse_envelopes(envelopes.filter(F.col("topic") == F.lit(topic)), keep=keep)
+    env = parse_envelopes(envelopes.filter(F.col("topic") == F.lit(topic)), keep=keep, image=LINE_JSON_SCHEMA)
     env = env.filter(F.col("tombstone") | ~F.col("is_object") | (F.col("source.table") == "transactions"))
-    after_ok = is_json_object(F.col("after_json"))
     status = (F.when(F.col("tombstone"), F.lit("skipped"))
               .when(~F.col("is_object"), F.lit("undecodable"))
               .when(F.col("op") == "u", F.lit("update"))
               .when(F.col("op") == "d", F.lit("delete"))
-              .when(F.col("op").isin(*INSERT_OPS) & after_ok, F.lit("line"))
+              .when(F.col("op").isin(*INSERT_OPS) & F.col("after").isNotNull(), F.lit("line"))
               .otherwise(F.lit("undecodable")))
-    rec = decode_json(F.col("after_json"), LINE_JSON_SCHEMA)
-    return env.select(*keep, "op", status.alias("status"), *_line_columns(rec))
+    return env.select(*keep, "op", status.alias("status"), *_line_columns(F.col("after")))
 
 
 def account_events(envelopes: DataFrame) -> DataFrame:
     """Change events of the customer accounts table, keyed by crm, with their ordering."""
-    env = parse_envelopes(envelopes)
+    env = parse_envelopes(envelopes, image=CUSTOMER_ACCOUNT_JSON_SCHEMA)
     env = env.filter(F.col("is_object") & (F.col("source.table") == "customer_accounts"))
-    after = decode_json(F.col("after_json"), CUSTOMER_ACCOUNT_JSON_SCHEMA)
-    before = decode_json(F.col("before_json"), CUSTOMER_ACCOUNT_JSON_SCHEMA)
-    crm = F.when(F.col("op") == "d", before["crm"]).otherwise(after["crm"])
+    crm = F.when(F.col("op") == "d", F.col("before.crm")).otherwise(F.col("after.crm"))
     return (env.select(crm.alias("crm"), F.col("source.ts_ms").alias("source_ts_ms"),
                        F.col("source.lsn").alias("source_lsn"), "partition", "offset",
-                       (F.col("op") == "d").alias("deleted"),
-                       after["customer_name"].alias("customer_name"), after["location"].alias("location"),
-                       after["credit_limit"].alias("credit_limit"))
+                       F.coalesce(F.col("op") == "d", F.lit(False)).alias("deleted"),
+                       F.col("after.customer_name").alias("customer_name"),
+                       F.col("after.location").alias("location"),
+                       F.col("after.credit_limit").alias("credit_limit"))
             .filter(F.col("crm").isNotNull()))
 
 
