@@ -104,23 +104,31 @@ def latest_per_key(df: DataFrame, key: tuple[str, ...], values: tuple[str, ...])
     return _flatten_latest(keep.groupBy(*key).agg(_latest(values)), key, values)
 
 
-def contribute(name: str, lines: DataFrame) -> DataFrame:
-    """One batch of keyed lines (see ``keyed_lines``) -> staged rows of table ``name``."""
+def contribute(name: str, lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One batch of keyed lines (see ``keyed_lines``) -> staged rows of table ``name``.
+
+    With ``by``, the batch is split into chunks by those columns and each chunk
+    contributes its own rows (a key may then appear once per chunk).
+    """
     t = STAR_TABLES[name]
+    keys = [*by, *t.key]
     if name == "sales":
-        return lines.groupBy(*t.key).agg(
+        out = lines.groupBy(*keys).agg(
             F.sum("total_price").cast(STAGED_MONEY).alias("total_amount"),
             F.sum("total_weight").cast(STAGED_WEIGHT).alias("total_weight"))
-    if name == "invoices":
-        return lines.groupBy(*t.key).agg(F.sum("total_price").cast(STAGED_MONEY).alias("total_amount"))
-    if name == "logistics":
-        return lines.groupBy(*t.key).agg(F.sum("total_weight").cast(STAGED_WEIGHT).alias("total_weight"))
-    if name == "inventory_track":
-        return lines.groupBy(*t.key).agg(F.sum("quantity").cast("long").alias("total_quantity"))
-    if name == "time":
-        return (lines.filter(F.col("order_date").isNotNull())
-                .groupBy("order_date").agg(F.max("order_time").alias("order_time")))
-    return latest_per_key(lines, t.key, t.values)
+    elif name == "invoices":
+        out = lines.groupBy(*keys).agg(F.sum("total_price").cast(STAGED_MONEY).alias("total_amount"))
+    elif name == "logistics":
+        out = lines.groupBy(*keys).agg(F.sum("total_weight").cast(STAGED_WEIGHT).alias("total_weight"))
+    elif name == "inventory_track":
+        out = lines.groupBy(*keys).agg(F.sum("quantity").cast("long").alias("total_quantity"))
+    elif name == "time":
+        out = (lines.filter(F.col("order_date").isNotNull())
+               .groupBy(*keys).agg(F.max("order_time").alias("order_time")))
+    else:
+        keep = lines.filter(F.col(t.key[0]).isNotNull())
+        out = _flatten_latest(keep.groupBy(*keys).agg(_latest(t.values)), tuple(keys), t.values)
+    return out.select(*t.key, *t.values)
 
 
 def merge(name: str, staged: DataFrame) -> DataFrame:
@@ -172,9 +180,24 @@ def build(name: str, lines: DataFrame) -> DataFrame:
     return finish(name, contribute(name, keyed_lines(lines)))
 
 
-def contributions(lines: DataFrame, names: tuple[str, ...] = STAR_TABLE_NAMES) -> dict[str, DataFrame]:
+def contributions(lines: DataFrame, names: tuple[str, ...] = STAR_TABLE_NAMES,
+                  by: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Staged rows of each table in ``names`` for one batch of lines."""
     keyed = keyed_lines(lines)
-    return {n: contribute(n, keyed) for n in names}
+    return {n: contribute(n, keyed, by) for n in names}
+
+
+def staged_schema(name: str) -> T.StructType:
+    """Schema of the staged rows of table ``name``."""
+    from dukaflow.schemas import DECODED_LINE_FIELDS
+
+    types = dict(DECODED_LINE_FIELDS)
+    t = STAR_TABLES[name]
+    sums = {"total_amount": STAGED_MONEY, "total_weight": STAGED_WEIGHT, "total_quantity": T.LongType()}
+    fields = [T.StructField(c, types[c]) for c in t.key]
+    for c in t.values:
+        fields.append(T.StructField(c, sums[c] if t.kind == "sum" else types[c]))
+    return T.StructType(fields)
 
 
 # Named operators -------------------------------------------------------------

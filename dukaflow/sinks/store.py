@@ -32,6 +32,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("note", T.StringType()),
+    T.StructField("location", T.StringType()),
 ])
 
 
@@ -53,8 +54,9 @@ class TableStore:
             raise
         return sorted(rows, key=lambda r: r.commit_id)
 
-    def _commit(self, kind: str, tables: list[str], batch_id: int | None, note: str, commit_id: str) -> None:
-        row = [(commit_id, kind, batch_id, tables, note)]
+    def _commit(self, kind: str, tables: list[str], batch_id: int | None, note: str, commit_id: str,
+                location: str | None = None) -> None:
+        row = [(commit_id, kind, batch_id, tables, note, location)]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_log")
 
     @staticmethod
@@ -84,14 +86,32 @@ class TableStore:
         self._commit("replace", sorted(tables), None, note, commit_id)
         return commit_id
 
-    def append(self, tables: dict[str, DataFrame], batch_id: int, note: str = "") -> bool:
-        """Add one micro-batch's rows to each table; False when the batch was already committed."""
+    def append(self, tables: dict[str, DataFrame], batch_id: int, note: str = "") -> str | None:
+        """Add one micro-batch's rows to each table, all in one commit.
+
+        Returns the commit id, or None when ``batch_id`` was already committed
+        (a replay), in which case nothing is written.
+        """
         if batch_id in self.committed_batches():
-            return False
+            return None
         commit_id = self._new_id()
         self._write(tables, commit_id)
         self._commit("append", sorted(tables), batch_id, note, commit_id)
-        return True
+        return commit_id
+
+    def link(self, name: str, location: str, note: str = "") -> str:
+        """Make existing Parquet data at ``location`` the whole content of table ``name``, without copying."""
+        commit_id = self._new_id()
+        self._commit("replace", [name], None, note, commit_id, location=location)
+        return commit_id
+
+    def next_batch_id(self) -> int:
+        done = self.committed_batches()
+        return max(done) + 1 if done else 0
+
+    def folder(self, name: str, commit_id: str) -> str:
+        """Folder holding the rows that commit ``commit_id`` wrote to table ``name``."""
+        return f"{self.root}/{name}/{commit_id}"
 
     # ----------------------------------------------------------- reads
 
@@ -102,7 +122,7 @@ class TableStore:
             if name not in r.tables:
                 continue
             if r.kind == "replace":
-                out, seen = [f"{self.root}/{name}/{r.commit_id}"], set()
+                out, seen = [r.location or f"{self.root}/{name}/{r.commit_id}"], set()
             elif r.batch_id not in seen:
                 seen.add(r.batch_id)
                 out.append(f"{self.root}/{name}/{r.commit_id}")
