@@ -35,10 +35,15 @@ class TopicSource:
     max_per_trigger: int | None = None
 
 
-def _stream_path(path: str) -> str:
-    # A file stream needs a folder or a glob; turning the last character into a
-    # one-character class makes the path a glob that matches a single file too.
+def stream_path(path: str) -> str:
+    """A path a file stream accepts for a folder, a glob or a single file.
+
+    A file stream needs a folder or a glob; turning the last character into a
+    one-character class makes a plain path a glob that matches a single file too.
+    """
     p = path.rstrip("/")
+    if any(ch in p for ch in "*?[{"):
+        return p
     return f"{p[:-1]}[{p[-1]}]"
 
 
@@ -60,7 +65,7 @@ def stream_scan(spark: SparkSession, source: TopicSource) -> DataFrame:
             reader = reader.option("maxFilesPerTrigger", str(source.max_per_trigger))
         for k, v in source.options.items():
             reader = reader.option(k, v)
-        df = reader.parquet(_stream_path(source.path))
+        df = reader.parquet(stream_path(source.path))
     return df.filter(F.col("topic") == F.lit(source.topic)).select(
         "key", "value", "topic", "partition", "offset")
 
