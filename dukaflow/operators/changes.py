@@ -126,14 +126,29 @@ def decode_lines(messages: DataFrame, keep: tuple[str, ...] = ("partition", "off
     return out.withColumn("reason", reason).drop("_is_object")
 
 
-def accepted_lines(decoded: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Accepted messages of ``decode_lines`` as typed lines."""
-    return decoded.filter(F.col("reason").isNull()).select(*keep, *LINE_COLUMNS)
+# Reasons that mean the message holds no line at all (as opposed to a line with missing keys).
+UNREADABLE_REASONS = REJECT_REASONS[:3]
 
 
-def rejected_messages(decoded: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def accepted_lines(decoded: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                   strict: bool = True) -> DataFrame:
+    """Accepted messages of ``decode_lines`` as typed lines.
+
+    ``strict=False`` also accepts lines with missing keys: every JSON object
+    is a line, as for records captured from the transaction table itself.
+    """
+    if strict:
+        ok = F.col("reason").isNull()
+    else:
+        ok = F.col("reason").isNull() | ~F.col("reason").isin(*UNREADABLE_REASONS)
+    return decoded.filter(ok).select(*keep, *LINE_COLUMNS)
+
+
+def rejected_messages(decoded: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                      strict: bool = True) -> DataFrame:
     """Rejected messages of ``decode_lines`` with their value text and reason."""
-    return decoded.filter(F.col("reason").isNotNull()).select(*keep, "value", "reason")
+    bad = F.col("reason").isNotNull() if strict else F.col("reason").isin(*UNREADABLE_REASONS)
+    return decoded.filter(bad).select(*keep, "value", "reason")
 
 
 def decode_messages(messages: DataFrame, topic: str = TRANSACTIONS_TOPIC) -> tuple[DataFrame, DataFrame]:

@@ -112,7 +112,7 @@ def contribute(name: str, lines: DataFrame, by: tuple[str, ...] = ()) -> DataFra
     contributes its own rows (a key may then appear once per chunk).
     """
     t = STAR_TABLES[name]
-    keys = [*by, *t.key]
+    keys = list(dict.fromkeys([*by, *t.key]))
     if name == "sales":
         out = lines.groupBy(*keys).agg(
             F.sum("total_price").cast(STAGED_MONEY).alias("total_amount"),
@@ -128,7 +128,7 @@ def contribute(name: str, lines: DataFrame, by: tuple[str, ...] = ()) -> DataFra
                .groupBy(*keys).agg(F.max("order_time").alias("order_time")))
     else:
         keep = lines.filter(F.col(t.key[0]).isNotNull())
-        out = _flatten_latest(keep.groupBy(*keys).agg(_latest(t.values)), tuple(keys), t.values)
+        out = _flatten_latest(keep.groupBy(*keys).agg(_latest(t.values)), t.key, t.values)
     return out.select(*t.key, *t.values)
 
 

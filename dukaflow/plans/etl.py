@@ -52,7 +52,8 @@ def incremental_etl(spark: SparkSession, folders: EtlFolders, requests: DataFram
         existing = source.read(ingest.TRANSACTIONS, TRANSACTION_LINES.schema)
         publish_records(source, existing, source.next_batch_id())
     ingest.ingest_orders(spark, source, requests, customers, products, publish=True)
-    stream_star_schema(spark, folders.topic(), folders.staging, folders.checkpoint)
+    # The topic carries records captured from the table itself: every record is a line.
+    stream_star_schema(spark, folders.topic(), folders.staging, folders.checkpoint, strict=False)
     wh.publish_tables(folders.warehouse, {n: read_staging(folders.staging, n) for n in WAREHOUSE_TABLES})
     report = wh.publish_report(folders.warehouse, list(WAREHOUSE_TABLES))
     return report.select("table_name", F.col("rows_written"))

@@ -20,14 +20,18 @@ from dukaflow.streaming import run_query, start
 
 
 def stage_messages(store: TableStore, batch: DataFrame, batch_id: int,
-                   names: tuple[str, ...], with_rejected: bool) -> None:
-    """Decode one micro-batch of topic rows and stage it (skipped when already committed)."""
+                   names: tuple[str, ...], with_rejected: bool, strict: bool = True) -> None:
+    """Decode one micro-batch of topic rows and stage it (skipped when already committed).
+
+    ``strict`` rejects lines without crm, invoice key, date or product code;
+    otherwise only values that hold no JSON object are rejected.
+    """
     if batch_id in store.committed_batches():
         return
     decoded = changes.decode_lines(scan_parallel(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        extra = {REJECTED: changes.rejected_messages(decoded)} if with_rejected else {}
-        lines = changes.accepted_lines(decoded, keep=())
+        extra = {REJECTED: changes.rejected_messages(decoded, strict=strict)} if with_rejected else {}
+        lines = changes.accepted_lines(decoded, keep=(), strict=strict)
         stage_batch(store, lines, batch_id, names, extra, note="stream")
     finally:
         decoded.unpersist()
@@ -35,11 +39,12 @@ def stage_messages(store: TableStore, batch: DataFrame, batch_id: int,
 
 def stream_star_schema(spark: SparkSession, source: TopicSource, store: TableStore, checkpoint: str,
                        names: tuple[str, ...] = star.STAR_TABLE_NAMES, with_rejected: bool = True,
-                       available_now: bool = True, processing_time: str | None = None) -> TableStore:
+                       available_now: bool = True, processing_time: str | None = None,
+                       strict: bool = True) -> TableStore:
     """Keep the staging tables ``names`` (and the rejected messages) up to date from the topic."""
     messages = stream_scan(spark, source)
     writer = messages.writeStream.foreachBatch(
-        lambda df, batch_id: stage_messages(store, df, batch_id, names, with_rejected))
+        lambda df, batch_id: stage_messages(store, df, batch_id, names, with_rejected, strict))
     query = start(writer, checkpoint, available_now, processing_time)
     if available_now and not processing_time:
         run_query(query)
