@@ -39,7 +39,8 @@ def invoice_key(label: ColumnOrName) -> Column:
     and ``'INV-??'`` give null, as do digit strings beyond 64 bits.
     """
     digits = F.regexp_extract(_col(label).cast("string"), INVOICE_LABEL_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("long"))
+    # No match gives '', and '' (like digits beyond 64 bits) does not cast.
+    return digits.try_cast("long")
 
 
 def invoice_label(number: ColumnOrName) -> Column:

@@ -25,20 +25,40 @@ def _chunks(dates: list[dt.date], size: int) -> list[list[dt.date]]:
     return [dates[i:i + size] for i in range(0, len(dates), size)]
 
 
-def backfill_by_day(store: TableStore, lines: DataFrame, days_per_commit: int = 1) -> str | None:
-    """Merge ``lines`` into the staging tables date by date; returns the last completed chunk marker."""
-    done = store.last_note("append")
+def _progress(store: TableStore) -> tuple[dt.date | None, bool]:
+    """(last completed date, whether the null-date chunk is done) from the commit notes."""
+    last, null_done = None, False
+    for note in store.notes("append"):
+        if note == _NULL_CHUNK:
+            null_done = True
+        else:
+            d = dt.date.fromisoformat(note)
+            last = d if last is None or d > last else last
+    return last, null_done
+
+
+def backfill_by_day(store: TableStore, lines: DataFrame, days_per_commit: int = 1,
+                    max_commits: int | None = None) -> bool:
+    """Merge ``lines`` into the staging tables date by date; True once every chunk is done.
+
+    ``max_commits`` bounds one run (a backfill window); the next run resumes
+    after the last completed date.
+    """
+    last, null_done = _progress(store)
     # The list of distinct dates is one row per calendar day: small and bounded.
     dates = sorted(r[0] for r in lines.select("order_date").filter(F.col("order_date").isNotNull())
                    .distinct().collect())
-    if done == _NULL_CHUNK:
-        return done
-    if done:
-        last = dt.date.fromisoformat(done)
+    if last is not None:
         dates = [d for d in dates if d > last]
+    commits = 0
     for chunk in _chunks(dates, max(1, days_per_commit)):
+        if max_commits is not None and commits >= max_commits:
+            return False
         part = lines.filter(F.col("order_date").between(F.lit(chunk[0]), F.lit(chunk[-1])))
         stage_batch(store, part, store.next_batch_id(), by=("order_date",), note=chunk[-1].isoformat())
-    stage_batch(store, lines.filter(F.col("order_date").isNull()), store.next_batch_id(), note=_NULL_CHUNK)
-    return _NULL_CHUNK
-
+        commits += 1
+    if not null_done:
+        if max_commits is not None and commits >= max_commits:
+            return False
+        stage_batch(store, lines.filter(F.col("order_date").isNull()), store.next_batch_id(), note=_NULL_CHUNK)
+    return True

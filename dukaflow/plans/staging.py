@@ -70,3 +70,23 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
 
 def staging_counts(store: TableStore, names: tuple[str, ...] = star.STAR_TABLE_NAMES) -> DataFrame:
     return row_counts({n: staging_scan(store, n) for n in names})
+
+
+def create_staging_tables(store: TableStore, names: tuple[str, ...] = star.STAR_TABLE_NAMES) -> list[str]:
+    """Create the staging tables (and the rejected-message table) that do not exist yet, empty."""
+    spark = store.spark
+    missing = [n for n in (*names, REJECTED) if not store.exists(n)]
+    if missing:
+        store.replace({n: spark.createDataFrame([], REJECTED_SCHEMA if n == REJECTED else star.staged_schema(n))
+                       for n in missing}, note="create")
+    return missing
+
+
+def compact_staging(store: TableStore, names: tuple[str, ...] = star.STAR_TABLE_NAMES) -> str:
+    """Replace each staging table by its merged rows, in one commit.
+
+    A long-running stream appends one contribution per micro-batch; compacting
+    keeps reads to one folder per table.  Batch ids stay in the log, so a later
+    replay of an old micro-batch is still recognised and skipped.
+    """
+    return store.replace({n: read_staged(store, n) for n in names}, note="compact")

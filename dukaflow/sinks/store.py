@@ -23,7 +23,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType([
@@ -37,27 +37,41 @@ LOG_SCHEMA = T.StructType([
 
 
 class TableStore:
-    """Versioned tables under one root folder (see the module docstring)."""
+    """Versioned tables under one root folder (see the module docstring).
+
+    The store object keeps the commit log it has read, adding its own commits
+    to it; a store has one writer at a time, and ``refresh`` re-reads the log
+    written by others.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._rows: list[Row] | None = None
 
     # ------------------------------------------------------------- log
 
-    def _log(self) -> list:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log").collect()
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return []
-            raise
-        return sorted(rows, key=lambda r: r.commit_id)
+    def refresh(self) -> None:
+        """Forget the cached commit log; the next call reads it again."""
+        self._rows = None
+
+    def _log(self) -> list[Row]:
+        if self._rows is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log").collect()
+            except AnalysisException as e:
+                if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+                    raise
+                rows = []
+            self._rows = sorted(rows, key=lambda r: r.commit_id)
+        return self._rows
 
     def _commit(self, kind: str, tables: list[str], batch_id: int | None, note: str, commit_id: str,
                 location: str | None = None) -> None:
-        row = [(commit_id, kind, batch_id, tables, note, location)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_log")
+        log = self._log()
+        row = (commit_id, kind, batch_id, tables, note, location)
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_log")
+        log.append(Row(**dict(zip(LOG_SCHEMA.fieldNames(), row))))
 
     @staticmethod
     def _new_id() -> str:
@@ -66,8 +80,12 @@ class TableStore:
     def committed_batches(self) -> set[int]:
         return {r.batch_id for r in self._log() if r.kind == "append" and r.batch_id is not None}
 
+    def notes(self, kind: str | None = None) -> list[str]:
+        """Notes of the commits (of one kind), oldest first."""
+        return [r.note for r in self._log() if r.note and (kind is None or r.kind == kind)]
+
     def last_note(self, kind: str | None = None) -> str | None:
-        notes = [r.note for r in self._log() if r.note and (kind is None or r.kind == kind)]
+        notes = self.notes(kind)
         return notes[-1] if notes else None
 
     def tables(self) -> set[str]:

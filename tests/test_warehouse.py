@@ -55,11 +55,11 @@ def test_backfill_does_not_depend_on_chunking_and_resumes(spark, small):
     whole = TableStore(spark, f"{root}/whole")
     build_staging(whole, lines)
     weekly = TableStore(spark, f"{root}/weekly")
-    # A backfill stopped after the lines up to 2023-06-30, then resumed over the whole table.
-    backfill.backfill_by_day(weekly, lines.filter(F.col("order_date") <= "2023-06-30"), 7)
-    note = weekly.last_note("append")
-    assert note is not None
-    backfill.backfill_by_day(weekly, lines, 7)
+    # A backfill stopped after three commits, then resumed from a fresh store object.
+    assert not backfill.backfill_by_day(weekly, lines, 7, max_commits=3)
+    assert len(weekly.committed_batches()) == 3
+    assert backfill.backfill_by_day(TableStore(spark, weekly.root), lines, 7)
+    weekly.refresh()
     for name in star.STAR_TABLE_NAMES:
         assert normalized(read_staging(weekly, name).collect()) == normalized(read_staging(whole, name).collect())
 
