@@ -14,7 +14,7 @@ from dukaflow.jobs.sqlparts import (
     json_object_or_null,
 )
 from dukaflow.operators import changes, sequences
-from dukaflow.session import new_run_dir
+from dukaflow.session import new_run_dir, work_root
 from dukaflow.sinks.store import TableStore
 from dukaflow.sources import read_input, scan_parallel
 
@@ -44,8 +44,11 @@ def decode_date_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, tables_dir: str, allowed_days: int = 1) -> DataFrame:
     """Accepted messages whose order date lies more than ``allowed_days`` behind their partition's dates so far."""
     accepted, _ = changes.decode_messages(_messages(spark, tables_dir))
-    seen = sequences.running_max_before(accepted.select("partition", "offset", "order_date"),
-                                        "partition", "offset", "order_date", "seen_date")
+    # The running maximum reads its input twice (rows and block summaries): decode the
+    # JSON once and keep the three columns it needs in the shared checkpoint folder.
+    work_root(spark)
+    positions = accepted.select("partition", "offset", "order_date").checkpoint()
+    seen = sequences.running_max_before(positions, "partition", "offset", "order_date", "seen_date")
     days = F.datediff("seen_date", "order_date")
     return (seen.filter(F.col("seen_date").isNotNull() & (days > allowed_days))
             .select("partition", "offset", "order_date", "seen_date", days.cast("int").alias("days_late")))

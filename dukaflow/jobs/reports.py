@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dukaflow.jobs.sqlparts import INVOICE_KEY, latest_rows
 from dukaflow.operators import reports, sequences, sketches
 from dukaflow.functions import invoice_key
+from dukaflow.session import work_root
 from dukaflow.sources import read_input
 
 
@@ -32,7 +34,11 @@ def invoice_label_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of invoice numbers missing between the least and greatest key."""
     lines = _lines(spark, tables_dir)
-    return sequences.gaps(lines.select(invoice_key("invoice_number").alias("k")), "k")
+    # The distinct keys feed every level of the pairing: compute them once and keep
+    # them in the shared checkpoint folder.
+    work_root(spark)
+    keys = lines.select(invoice_key("invoice_number").alias("k")).filter(F.col("k").isNotNull()).distinct()
+    return sequences.gaps(keys.checkpoint(), "k")
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

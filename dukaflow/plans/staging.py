@@ -74,11 +74,8 @@ def staging_counts(store: TableStore, names: tuple[str, ...] = star.STAR_TABLE_N
 
 def create_staging_tables(store: TableStore, names: tuple[str, ...] = star.STAR_TABLE_NAMES) -> list[str]:
     """Create the staging tables (and the rejected-message table) that do not exist yet, empty."""
-    spark = store.spark
     missing = [n for n in (*names, REJECTED) if not store.exists(n)]
-    if missing:
-        store.replace({n: spark.createDataFrame([], REJECTED_SCHEMA if n == REJECTED else star.staged_schema(n))
-                       for n in missing}, note="create")
+    store.create({n: REJECTED_SCHEMA if n == REJECTED else star.staged_schema(n) for n in missing})
     return missing
 
 

@@ -19,13 +19,19 @@ driver.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tables of one commit written at the same time.
+MAX_PARALLEL_WRITES = 8
+
 LOG_SCHEMA = T.StructType([
     T.StructField("commit_id", T.StringType()),
     T.StructField("kind", T.StringType()),
@@ -33,6 +39,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("note", T.StringType()),
     T.StructField("location", T.StringType()),
+    T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
+    T.StructField("schemas", T.MapType(T.StringType(), T.StringType())),
 ])
 
 
@@ -67,9 +75,10 @@ class TableStore:
         return self._rows
 
     def _commit(self, kind: str, tables: list[str], batch_id: int | None, note: str, commit_id: str,
-                location: str | None = None) -> None:
+                location: str | None = None, counts: dict[str, int] | None = None,
+                schemas: dict[str, str] | None = None) -> None:
         log = self._log()
-        row = (commit_id, kind, batch_id, tables, note, location)
+        row = (commit_id, kind, batch_id, tables, note, location, counts, schemas)
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_log")
         log.append(Row(**dict(zip(LOG_SCHEMA.fieldNames(), row))))
 
@@ -93,15 +102,28 @@ class TableStore:
 
     # ---------------------------------------------------------- writes
 
-    def _write(self, tables: dict[str, DataFrame], commit_id: str) -> None:
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{commit_id}")
+    def _write(self, tables: dict[str, DataFrame], commit_id: str) -> dict[str, int]:
+        """Write each table's folder; returns the row count of each, observed during the write."""
+        # The tables of one commit are independent Spark jobs; submitting them
+        # together lets the scheduler fill the cluster instead of running one
+        # small job after another.
+        def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+            name, df = item
+            seen = Observation(f"rows_{name}")
+            df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+                f"{self.root}/{name}/{commit_id}")
+            return name, int(seen.get["rows"])
+
+        if len(tables) == 1:
+            return dict([write(next(iter(tables.items())))])
+        with ThreadPoolExecutor(max_workers=min(len(tables), MAX_PARALLEL_WRITES)) as pool:
+            return dict(f.result() for f in [pool.submit(write, item) for item in tables.items()])
 
     def replace(self, tables: dict[str, DataFrame], note: str = "") -> str:
         """Make each DataFrame the whole content of its table, all in one commit."""
         commit_id = self._new_id()
-        self._write(tables, commit_id)
-        self._commit("replace", sorted(tables), None, note, commit_id)
+        counts = self._write(tables, commit_id)
+        self._commit("replace", sorted(tables), None, note, commit_id, counts=counts)
         return commit_id
 
     def append(self, tables: dict[str, DataFrame], batch_id: int, note: str = "") -> str | None:
@@ -113,10 +135,34 @@ class TableStore:
         if batch_id in self.committed_batches():
             return None
         commit_id = self._new_id()
-        self._write(tables, commit_id)
-        self._commit("append", sorted(tables), batch_id, note, commit_id)
+        counts = self._write(tables, commit_id)
+        self._commit("append", sorted(tables), batch_id, note, commit_id, counts=counts)
         return commit_id
 
+    def create(self, schemas: dict[str, T.StructType], note: str = "create") -> str | None:
+        """Declare empty tables that do not exist yet, in one commit that writes no data."""
+        missing = {n: s for n, s in schemas.items() if not self.exists(n)}
+        if not missing:
+            return None
+        commit_id = self._new_id()
+        self._commit("create", sorted(missing), None, note, commit_id,
+                     schemas={n: s.json() for n, s in missing.items()})
+        return commit_id
+
+    def written_rows(self, name: str) -> int:
+        """Rows of table ``name`` as counted while its current folders were written."""
+        total, seen = 0, set()
+        for r in self._log():
+            if name not in r.tables or r.kind == "create":
+                continue
+            n = (r.counts or {}).get(name, 0)
+            if r.kind == "replace":
+                total, seen = n, set()
+            elif r.batch_id not in seen:
+                seen.add(r.batch_id)
+                total += n
+        return total
+
     def link(self, name: str, location: str, note: str = "") -> str:
         """Make existing Parquet data at ``location`` the whole content of table ``name``, without copying."""
         commit_id = self._new_id()
@@ -137,7 +183,7 @@ class TableStore:
         out: list[str] = []
         seen: set[int] = set()
         for r in self._log():
-            if name not in r.tables:
+            if name not in r.tables or r.kind == "create":
                 continue
             if r.kind == "replace":
                 out, seen = [r.location or f"{self.root}/{name}/{r.commit_id}"], set()
@@ -150,11 +196,19 @@ class TableStore:
         """Current rows of table ``name`` (empty with ``schema`` when never written)."""
         paths = self.paths(name)
         if not paths:
+            if schema is None:
+                schema = self._declared_schema(name)
             if schema is None:
                 raise KeyError(f"table {name} has never been written under {self.root}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
 
+    def _declared_schema(self, name: str) -> T.StructType | None:
+        for r in reversed(self._log()):
+            if r.kind == "create" and r.schemas and name in r.schemas:
+                return T.StructType.fromJson(json.loads(r.schemas[name]))
+        return None
+
     def exists(self, name: str) -> bool:
-        return bool(self.paths(name))
+        return any(name in r.tables for r in self._log())
