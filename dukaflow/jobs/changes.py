@@ -32,8 +32,11 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = changes.decode_lines(_messages(spark, tables_dir).filter(
         F.col("topic") == F.lit(changes.TRANSACTIONS_TOPIC)))
     store = TableStore(spark, new_run_dir(spark, "decode_messages"))
-    store.replace({"rejected": changes.rejected_messages(decoded)})
-    return changes.accepted_lines(decoded)
+    # Decode once into the store; the quarantine and the result are read from it.
+    store.replace({"decoded": decoded})
+    written = store.read("decoded")
+    store.replace({"rejected": changes.rejected_messages(written)})
+    return changes.accepted_lines(written)
 
 
 def decode_date_time(spark: SparkSession, tables_dir: str) -> DataFrame:

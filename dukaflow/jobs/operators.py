@@ -105,6 +105,14 @@ def staging_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan(staging, "invoices")
 
 
+def create_source_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transaction table created over the existing lines (without copying them) and read back."""
+    store = TableStore(spark, new_run_dir(spark, "create_source_table"))
+    ingest.create_source_table(store, existing=table_path(tables_dir, "transaction_lines"))
+    ingest.create_source_table(store, existing=table_path(tables_dir, "transaction_lines"))
+    return store.read(ingest.TRANSACTIONS, TRANSACTION_LINES.schema)
+
+
 def append_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transaction table after the order requests' lines were appended to it once."""
     products, customers = read_catalogs(spark, tables_dir)
@@ -198,3 +206,8 @@ STAGING_SCAN_SQL = INVOICE_TOTALS_SQL
 
 ADD_PLACEHOLDERS_SQL = INVOICE_TOTALS_SQL
 
+CREATE_SOURCE_TABLE_SQL = """
+SELECT customer_name, crm, credit_limit, location, invoice_number, order_date, order_time, product_name,
+       product_code, quantity, weight, total_weight, price, total_price FROM transaction_lines
+"""
+

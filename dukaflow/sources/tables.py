@@ -42,6 +42,7 @@ def scan_parallel(df: DataFrame, min_partitions: int | None = None) -> DataFrame
     """
     spark = df.sparkSession
     wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    # Within a factor of two of the cores, a round-robin shuffle costs more than it gains.
+    if df.rdd.getNumPartitions() * 2 >= wanted:
         return df
     return df.repartition(wanted)

@@ -33,6 +33,7 @@ def _ingest_batch(store: TableStore, batch: DataFrame, batch_id: int, stage: boo
     if batch_id in store.committed_batches():
         return
     env = changes.transaction_envelopes(scan_parallel(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    env.count()
     try:
         lines = env.filter(F.col("status") == "line").drop("status")
         rejects = env.filter(F.col("status").isin("update", "delete", "undecodable")).select(

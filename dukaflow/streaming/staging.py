@@ -29,6 +29,8 @@ def stage_messages(store: TableStore, batch: DataFrame, batch_id: int,
     if batch_id in store.committed_batches():
         return
     decoded = changes.decode_lines(scan_parallel(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Decode once: the tables of the commit are written concurrently from the cached batch.
+    decoded.count()
     try:
         extra = {REJECTED: changes.rejected_messages(decoded, strict=strict)} if with_rejected else {}
         lines = changes.accepted_lines(decoded, keep=(), strict=strict)
