@@ -199,12 +199,12 @@ WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.crm = i.crm)
 """
 
 _KEY = INVOICE_KEY.format(c="invoice_number")
-_LOCAL = "(CAST(ordered_at AS TIMESTAMP) + INTERVAL 3 HOUR)"
+_LOCAL = "(timezone('UTC', ordered_at) + INTERVAL 3 HOUR)"
 
 # Lines an intake run appends: kept enriched request lines, numbered after the existing invoices.
 INGEST_ORDERS_SQL = f"""
 WITH e AS (SELECT * FROM ({ENRICH_LINES_SQL}) WHERE quantity IS NOT NULL AND ordered_at IS NOT NULL),
-     o AS (SELECT order_id, CAST(min(CAST(ordered_at AS TIMESTAMP)) + INTERVAL 3 HOUR AS DATE) AS d
+     o AS (SELECT order_id, CAST(min(timezone('UTC', ordered_at)) + INTERVAL 3 HOUR AS DATE) AS d
            FROM e GROUP BY 1),
      b AS (SELECT coalesce(max({_KEY}), 0) AS base FROM transaction_lines),
      n AS (SELECT order_id, base + row_number() OVER (ORDER BY d ASC NULLS LAST, order_id) AS num FROM o, b)
