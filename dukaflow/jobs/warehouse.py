@@ -22,6 +22,7 @@ from dukaflow.operators import star
 from dukaflow.plans import backfill, etl
 from dukaflow.plans import warehouse as plans
 from dukaflow.plans.staging import build_staging, staging_counts
+from dukaflow.plans.staging import compact_staging as compact
 from dukaflow.schemas import WAREHOUSE_TABLES
 from dukaflow.session import new_run_dir
 from dukaflow.sinks.store import TableStore
@@ -103,6 +104,18 @@ def backfill_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging_counts(staging)
 
 
+# Consecutive order dates per commit when staging is first built in pieces and then compacted.
+COMPACT_DAYS_PER_COMMIT = 92
+
+
+def compact_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging built in many commits, then compacted to one version per table; row count per table."""
+    staging, _ = _stores(spark, "compact_staging")
+    backfill.backfill_by_day(staging, _lines(spark, tables_dir), COMPACT_DAYS_PER_COMMIT)
+    compact(staging)
+    return staging_counts(staging)
+
+
 def incremental_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One incremental run over the order requests, after the existing transaction table."""
     products, customers = read_catalogs(spark, tables_dir)
@@ -146,6 +159,7 @@ def _publish_sql(source: str | None = None, rejected: bool = True) -> str:
 
 BATCH_STAR_SCHEMA_SQL = _counts_sql()
 BACKFILL_BY_DAY_SQL = BATCH_STAR_SCHEMA_SQL
+COMPACT_STAGING_SQL = BATCH_STAR_SCHEMA_SQL
 PUBLISH_STAR_SCHEMA_SQL = _publish_sql()
 
 PUBLISH_INVOICE_TABLE_SQL = f"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from dukaflow.operators import changes, star
 from dukaflow.plans.staging import REJECTED, stage_batch
@@ -42,15 +43,20 @@ def stage_messages(store: TableStore, batch: DataFrame, batch_id: int,
 def stream_star_schema(spark: SparkSession, source: TopicSource, store: TableStore, checkpoint: str,
                        names: tuple[str, ...] = star.STAR_TABLE_NAMES, with_rejected: bool = True,
                        available_now: bool = True, processing_time: str | None = None,
-                       strict: bool = True) -> TableStore:
-    """Keep the staging tables ``names`` (and the rejected messages) up to date from the topic."""
+                       strict: bool = True) -> StreamingQuery:
+    """Keep the staging tables ``names`` (and the rejected messages) up to date from the topic.
+
+    By default the query processes what is available and returns once it has
+    stopped (raising its failure, if any); with ``processing_time`` it keeps
+    running on that trigger and the running query is returned.
+    """
     messages = stream_scan(spark, source)
     writer = messages.writeStream.foreachBatch(
         lambda df, batch_id: stage_messages(store, df, batch_id, names, with_rejected, strict))
     query = start(writer, checkpoint, available_now, processing_time)
     if available_now and not processing_time:
         run_query(query)
-    return store
+    return query
 
 
 def stream_raw(spark: SparkSession, source: TopicSource, store: TableStore, checkpoint: str,

@@ -25,6 +25,7 @@ CASES = [
     (jobs.upsert_latest, jobs.UPSERT_LATEST_SQL),
     (jobs.star_consistency, jobs.STAR_CONSISTENCY_SQL),
     (jobs.backfill_by_day, jobs.BACKFILL_BY_DAY_SQL),
+    (jobs.compact_staging, jobs.COMPACT_STAGING_SQL),
     (jobs.incremental_etl, jobs.INCREMENTAL_ETL_SQL),
 ]
 
@@ -80,3 +81,16 @@ def test_two_incremental_runs_equal_one(spark, small):
     for spec in ("sales_fact", "customer_dimension", "invoice_dimension", "time_dimension"):
         assert normalized(one.warehouse.read(spec).collect()) == normalized(two.warehouse.read(spec).collect())
     assert len(again) == 7
+
+
+def test_compaction_keeps_tables_and_replay_guard(spark, small):
+    from dukaflow.plans.staging import compact_staging
+    lines = read_input(spark, small, "transaction_lines")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="compact-"))
+    backfill.backfill_by_day(store, lines, 120)
+    before = {n: normalized(read_staging(store, n).collect()) for n in star.STAR_TABLE_NAMES}
+    batches = store.committed_batches()
+    compact_staging(store)
+    assert all(len(store.paths(n)) == 1 for n in star.STAR_TABLE_NAMES)
+    assert {n: normalized(read_staging(store, n).collect()) for n in star.STAR_TABLE_NAMES} == before
+    assert store.append({"sales": lines.limit(0)}, min(batches)) is None
