@@ -128,7 +128,3 @@ def normalized_crm(crm: ColumnOrName) -> Column:
 def is_json_object(text: ColumnOrName) -> Column:
     """True when the text parses as a JSON object (not an array, scalar or broken text)."""
     return F.json_object_keys(_col(text)).isNotNull()
-
-
-def to_double(c: ColumnOrName) -> Column:
-    return _col(c).cast("double")

@@ -16,15 +16,22 @@ from dukaflow.jobs.sqlparts import (
 from dukaflow.operators import changes, sequences
 from dukaflow.session import new_run_dir, work_root
 from dukaflow.sinks.store import TableStore
-from dukaflow.sources import read_input, scan_parallel
+from dukaflow.sources import TopicSource, read_input, scan_parallel, topic_batch
+from dukaflow.sources.tables import table_path
+
+
+def _topic_rows(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    # Every topic of the table, as a batch read from the earliest to the latest offset.
+    source = TopicSource(path=table_path(tables_dir, table))
+    return scan_parallel(topic_batch(spark, source, all_topics=True))
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan_parallel(read_input(spark, tables_dir, "change_messages"))
+    return _topic_rows(spark, tables_dir, "change_messages")
 
 
 def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan_parallel(read_input(spark, tables_dir, "change_envelopes"))
+    return _topic_rows(spark, tables_dir, "change_envelopes")
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
