@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dukaflow import functions as fn
 from dukaflow.jobs.sqlparts import HMS, TOPIC_MESSAGES, json_integer
-from dukaflow.jobs.star import INVOICE_TOTALS_SQL
+from dukaflow.jobs.star import FACT_SALES_SQL, INVOICE_TOTALS_SQL
 from dukaflow.operators import changes, star
 from dukaflow.plans import ingest
 from dukaflow.plans.staging import build_staging, read_staging, staging_scan as scan
@@ -206,6 +206,12 @@ STAGING_SCAN_SQL = INVOICE_TOTALS_SQL
 
 ADD_PLACEHOLDERS_SQL = INVOICE_TOTALS_SQL
 
+WAREHOUSE_OVERWRITE_SQL = f"""
+SELECT * FROM ({FACT_SALES_SQL})
+WHERE invoice_number IS NOT NULL AND order_date IS NOT NULL AND product_code IS NOT NULL
+  AND total_amount IS NOT NULL AND total_weight IS NOT NULL
+"""
+
 CREATE_SOURCE_TABLE_SQL = """
 SELECT customer_name, crm, credit_limit, location, invoice_number, order_date, order_time, product_name,
        product_code, quantity, weight, total_weight, price, total_price FROM transaction_lines

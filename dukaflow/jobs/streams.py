@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dukaflow.jobs.sqlparts import ACCEPTED_LINES, DECODED_MESSAGES
+from dukaflow.jobs.sqlparts import (
+    ACCEPTED_LINES,
+    DECODED_MESSAGES,
+    HMS,
+    LINE_COLUMN_LIST,
+    decoded_line_columns,
+    json_object_or_null,
+)
 from dukaflow.jobs.star import (
     DAILY_PRODUCT_UNITS_SQL,
     DIM_CUSTOMER_SQL,
@@ -170,3 +177,48 @@ STREAM_SCAN_SQL = """
 SELECT key, value, topic, "partition", "offset" FROM change_messages WHERE topic = 'shopdb.public.transactions'
 """
 
+
+
+def _counts_over(source: str, names: tuple[str, ...]) -> str:
+    from dukaflow.jobs.warehouse import STAR_SQL
+
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count "
+        f"FROM ({STAR_SQL[n].replace('FROM transaction_lines', f'FROM {source} AS transaction_lines')})"
+        for n in names)
+
+
+STREAM_STAR_SCHEMA_SQL = (_counts_over(ACCEPTED_LINES, star.STAR_TABLE_NAMES)
+                          + f"\nUNION ALL\nSELECT 'rejected', CAST(count(*) AS BIGINT) FROM {DECODED_MESSAGES} "
+                            "WHERE reason IS NOT NULL")
+
+APPEND_SINK_SQL = f"""
+SELECT order_date, {HMS.format(c="t")} AS order_time, CAST(day(order_date) AS INTEGER) AS day,
+       CAST(weekofyear(order_date) AS INTEGER) AS week, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(year(order_date) AS INTEGER) AS year
+FROM (SELECT *, CASE WHEN order_time >= 0 AND order_time < 86400000000 THEN order_time END AS t
+      FROM {ACCEPTED_LINES})
+"""
+
+# Envelopes of the transaction table: position, op and the after image when it is an object.
+_TX_ENVELOPES = (
+    "(SELECT \"partition\", \"offset\", op, CASE WHEN json_type(a) = 'OBJECT' THEN a END AS a FROM "
+    "(SELECT \"partition\", \"offset\", json_extract_string(j, '$.op') AS op, json_extract(j, '$.after') AS a "
+    "FROM (SELECT \"partition\", \"offset\", " + json_object_or_null("decode(value)") + " AS j "
+    "FROM change_envelopes WHERE topic = 'shopdb.public.transactions') "
+    "WHERE j IS NOT NULL AND json_extract_string(j, '$.source.table') = 'transactions'))")
+
+ENVELOPE_STREAM_INGEST_SQL = f"""
+SELECT "partition", "offset", op, {decoded_line_columns("a")}
+FROM {_TX_ENVELOPES} WHERE op IN ('c', 'r') AND a IS NOT NULL
+"""
+
+_ENVELOPE_LINES = (f"(SELECT {LINE_COLUMN_LIST} FROM ({ENVELOPE_STREAM_INGEST_SQL}) "
+                   "WHERE crm IS NOT NULL AND invoice_number IS NOT NULL AND order_date IS NOT NULL "
+                   "AND product_code IS NOT NULL)")
+
+ENVELOPE_STAR_SCHEMA_SQL = (_counts_over(_ENVELOPE_LINES, star.STAR_TABLE_NAMES)
+                            + f"\nUNION ALL\nSELECT 'updates', CAST(count(*) AS BIGINT) FROM {_TX_ENVELOPES} "
+                              "WHERE op = 'u'"
+                            + f"\nUNION ALL\nSELECT 'deletes', CAST(count(*) AS BIGINT) FROM {_TX_ENVELOPES} "
+                              "WHERE op = 'd'")

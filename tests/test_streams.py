@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from dukaflow.jobs import operators
 from dukaflow.jobs import streams as jobs
 from dukaflow.operators import star
 from dukaflow.plans.staging import read_staging
@@ -30,6 +31,11 @@ CASES = [
     (jobs.stream_invoice_count, jobs.STREAM_INVOICE_COUNT_SQL),
     (jobs.stream_quarantine, jobs.STREAM_QUARANTINE_SQL),
     (jobs.stream_scan, jobs.STREAM_SCAN_SQL),
+    (jobs.stream_star_schema, jobs.STREAM_STAR_SCHEMA_SQL),
+    (jobs.envelope_stream_ingest, jobs.ENVELOPE_STREAM_INGEST_SQL),
+    (jobs.envelope_star_schema, jobs.ENVELOPE_STAR_SCHEMA_SQL),
+    (operators.append_sink, jobs.APPEND_SINK_SQL),
+    (operators.warehouse_overwrite, operators.WAREHOUSE_OVERWRITE_SQL),
 ]
 
 
