@@ -41,6 +41,11 @@ def invoice_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequences.gaps(keys.checkpoint(), "k")
 
 
+def invoice_number_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice keys shared by several customers or by dates more than a day apart."""
+    return reports.invoice_number_collisions(_lines(spark, tables_dir))
+
+
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_revenue(_lines(spark, tables_dir))
 
@@ -126,6 +131,13 @@ SELECT prev + 1 AS first_missing, v - 1 AS last_missing, v - prev - 1 AS missing
 FROM p WHERE v - prev > 1
 """
 
+INVOICE_NUMBER_COLLISIONS_SQL = f"""
+SELECT k AS invoice_number, CAST(count(DISTINCT crm) AS BIGINT) AS customers, min(order_date) AS first_date,
+       max(order_date) AS last_date, CAST(count(*) AS BIGINT) AS lines
+FROM (SELECT {_KEY} AS k, crm, order_date FROM transaction_lines) WHERE k IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT crm) > 1 OR max(order_date) - min(order_date) > 1
+"""
+
 DAILY_REVENUE_SQL = f"""
 SELECT order_date, CAST(sum(total_price) AS DOUBLE) AS amount,
        CAST(count(DISTINCT {_KEY}) AS BIGINT) AS invoices, CAST(count(*) AS BIGINT) AS lines

@@ -148,6 +148,23 @@ def invoice_date_splits(lines: DataFrame) -> DataFrame:
             .filter(F.col("dates") >= 2))
 
 
+def invoice_number_collisions(lines: DataFrame, max_days: int = 1) -> DataFrame:
+    """Invoice keys used by more than one customer, or on dates more than ``max_days`` apart.
+
+    Numbering new invoices by counting existing ones hands out a number again
+    after a gap; such reuse shows as one key with several customers or dates
+    far apart.
+    """
+    keyed = lines.select(invoice_key("invoice_number").alias("invoice_number"), "crm", "order_date").filter(
+        F.col("invoice_number").isNotNull())
+    per_invoice = keyed.groupBy("invoice_number").agg(
+        F.count_distinct("crm").cast("long").alias("customers"),
+        F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"),
+        _lines().alias("lines"))
+    spread = F.datediff("last_date", "first_date")
+    return per_invoice.filter((F.col("customers") > 1) | (spread > max_days))
+
+
 def invoice_amounts(lines: DataFrame) -> DataFrame:
     """Exact amount per invoice key; invoices with no amount are left out."""
     return (lines.select(invoice_key("invoice_number").alias("k"), "total_price")

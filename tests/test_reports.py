@@ -22,6 +22,7 @@ CASES = [
     (reports.sales_by_product, reports.SALES_BY_PRODUCT_SQL),
     (reports.customer_moves, reports.CUSTOMER_MOVES_SQL),
     (reports.invoice_date_splits, reports.INVOICE_DATE_SPLITS_SQL),
+    (reports.invoice_number_collisions, reports.INVOICE_NUMBER_COLLISIONS_SQL),
     (quality.validate_lines, quality.VALIDATE_LINES_SQL),
     (quality.duplicate_lines, quality.DUPLICATE_LINES_SQL),
     (quality.price_mismatches, quality.PRICE_MISMATCHES_SQL),
@@ -78,3 +79,24 @@ def test_top_products_sketch(spark, odd):
             assert code not in got
     for code, est in got.items():
         assert abs(est - counts[code]) <= 0.001 * n
+
+
+def test_invoice_number_collisions_on_built_rows(spark):
+    import datetime as dt
+
+    from dukaflow.operators import reports as ops
+    from dukaflow.schemas import TRANSACTION_LINES
+    from tests.test_star import example_lines
+
+    base = example_lines(spark).collect()
+    d = dt.date(2024, 2, 1)
+    # Invented reuse: INV00001 again for another customer, INV00004 again a week later, junk labels.
+    extra = [base[0].asDict() | {"crm": "CRM009"}, base[4].asDict() | {"order_date": d},
+             base[1].asDict() | {"invoice_number": "N/A", "crm": "CRM010"}, base[2].asDict() | {"crm": None}]
+    rows = [r.asDict() for r in base] + extra
+    lines = spark.createDataFrame([tuple(r[c] for c in TRANSACTION_LINES.columns) for r in rows],
+                                  TRANSACTION_LINES.schema)
+    got = {r.invoice_number: (r.customers, r.first_date, r.last_date, r.lines)
+           for r in ops.invoice_number_collisions(lines).collect()}
+    assert got == {1: (2, dt.date(2023, 12, 11), dt.date(2023, 12, 11), 3),
+                   4: (1, dt.date(2024, 2, 1), dt.date(2024, 12, 30), 3)}
