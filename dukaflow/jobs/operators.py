@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukaflow import functions as fn
-from dukaflow.jobs.sqlparts import HMS, TOPIC_MESSAGES, json_integer
+from dukaflow.jobs.sqlparts import HMS, TOPIC_MESSAGES, json_decimal, json_integer, json_text
 from dukaflow.jobs.star import FACT_SALES_SQL, INVOICE_TOTALS_SQL
 from dukaflow.operators import changes, star
 from dukaflow.plans import ingest
@@ -206,6 +206,26 @@ STAGING_SCAN_SQL = INVOICE_TOTALS_SQL
 
 ADD_PLACEHOLDERS_SQL = INVOICE_TOTALS_SQL
 
+def _raw_text(doc: str, field: str) -> str:
+    # A field read as text keeps a JSON number as its digits, as the parser does.
+    return (f"CASE WHEN json_type({doc}, '$.{field}') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN json_extract_string({doc}, '$.{field}') END")
+
+
+FLATTEN_RECORD_SQL = f"""
+SELECT "partition", "offset",
+       {json_text("j", "customer_name")} AS customer_name, {json_text("j", "crm")} AS crm,
+       {json_decimal("j", "credit_limit", 2)} AS credit_limit, {json_text("j", "location")} AS location,
+       {_raw_text("j", "invoice_number")} AS invoice_number,
+       {json_integer("j", "order_date", "INTEGER")} AS order_date,
+       {json_integer("j", "order_time", "BIGINT")} AS order_time,
+       {json_text("j", "product_name")} AS product_name, {json_text("j", "product_code")} AS product_code,
+       {json_integer("j", "quantity", "INTEGER")} AS quantity, {json_decimal("j", "weight", 3)} AS weight,
+       {json_decimal("j", "total_weight", 3)} AS total_weight, {json_decimal("j", "price", 2)} AS price,
+       {json_decimal("j", "total_price", 2)} AS total_price
+FROM {TOPIC_MESSAGES}
+"""
+
 WAREHOUSE_OVERWRITE_SQL = f"""
 SELECT * FROM ({FACT_SALES_SQL})
 WHERE invoice_number IS NOT NULL AND order_date IS NOT NULL AND product_code IS NOT NULL

@@ -234,3 +234,6 @@ _ALL_LINES = ("(SELECT customer_name, crm, credit_limit, location, invoice_numbe
               f"FROM transaction_lines UNION ALL ({INGEST_ORDERS_SQL}))")
 
 INCREMENTAL_ETL_SQL = _publish_sql(_ALL_LINES, rejected=False)
+
+# The transaction table after one intake run: its old rows plus the appended lines.
+APPEND_TRANSACTIONS_SQL = f"SELECT * FROM {_ALL_LINES}"

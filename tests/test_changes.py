@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dukaflow.jobs import changes as jobs
+from dukaflow.jobs import operators
 from dukaflow.operators import changes
 from dukaflow.schemas import CHANGE_MESSAGES, TRANSACTIONS_TOPIC
 from dukaflow.sources import read_input
@@ -22,6 +23,10 @@ CASES = [
     (jobs.op_report, jobs.OP_REPORT_SQL),
     (jobs.route_tables, jobs.ROUTE_TABLES_SQL),
     (jobs.mirror_customer_accounts_batch, jobs.MIRROR_CUSTOMER_ACCOUNTS_SQL),
+    (operators.flatten_record, operators.FLATTEN_RECORD_SQL),
+    (operators.message_text, operators.MESSAGE_TEXT_SQL),
+    (operators.decode_date, operators.DECODE_DATE_SQL),
+    (operators.decode_time, operators.DECODE_TIME_SQL),
 ]
 
 

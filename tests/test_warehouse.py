@@ -40,6 +40,11 @@ def test_ingest_orders_match_sql(spark, odd):
     assert_same_rows(orders.ingest_orders(spark, odd), jobs.INGEST_ORDERS_SQL, odd)
 
 
+def test_append_transactions_match_sql(spark, odd):
+    from dukaflow.jobs import operators
+    assert_same_rows(operators.append_transactions(spark, odd), jobs.APPEND_TRANSACTIONS_SQL, odd)
+
+
 def test_publishing_twice_gives_the_same_warehouse(spark, small):
     root = tempfile.mkdtemp(prefix="wh-")
     staging, warehouse = TableStore(spark, f"{root}/s"), TableStore(spark, f"{root}/w")
