@@ -126,3 +126,23 @@ def test_mirror_and_envelope_streams(spark, odd):
     assert lines.filter(~F.col("op").isin("c", "r")).count() == 0
     counts = {r.table_name: r.row_count for r in jobs.envelope_star_schema(spark, odd).collect()}
     assert set(counts) == {*star.STAR_TABLE_NAMES, "updates", "deletes"}
+
+
+def test_capture_restart_neither_loses_nor_repeats(spark, small):
+    from dukaflow.streaming.capture import TOPIC_TABLE, capture_transactions
+
+    folder = tempfile.mkdtemp(prefix="table-")
+    lines = read_input(spark, small, "transaction_lines")
+    lines.limit(500).coalesce(1).write.parquet(f"{folder}/part1")
+    root = tempfile.mkdtemp(prefix="capture-")
+    store = TableStore(spark, f"{root}/topic")
+    capture_transactions(spark, f"{folder}/*", store, f"{root}/ck")
+    first = store.read(TOPIC_TABLE).count()
+    capture_transactions(spark, f"{folder}/*", store, f"{root}/ck")
+    assert store.read(TOPIC_TABLE).count() == first == 500
+    # Rows appended to the table later are captured once by the next run.
+    lines.limit(200).coalesce(1).write.parquet(f"{folder}/part2")
+    capture_transactions(spark, f"{folder}/*", store, f"{root}/ck")
+    rows = store.read(TOPIC_TABLE)
+    assert rows.count() == 700
+    assert rows.select("partition", "offset").distinct().count() == 700
