@@ -44,10 +44,10 @@ def test_stream_jobs_match_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
 
 
-def _split_topic(spark, tables_dir: str, parts: int, order: str = "offset") -> str:
+def _split_topic(spark, tables_dir: str, parts: int, order: str = "offset", table: str = "change_messages") -> str:
     """The change topic rewritten as ``parts`` files, to stream them one file per micro-batch."""
     folder = tempfile.mkdtemp(prefix="topic-")
-    msgs = read_input(spark, tables_dir, "change_messages")
+    msgs = read_input(spark, tables_dir, table)
     # Files split the topic by hash, so late lines and repeats land in any batch.
     bounds = msgs.withColumn("_part", F.pmod(F.xxhash64(order, "partition"), F.lit(parts)) + 1)
     for i in range(1, parts + 1):
@@ -146,3 +146,16 @@ def test_capture_restart_neither_loses_nor_repeats(spark, small):
     rows = store.read(TOPIC_TABLE)
     assert rows.count() == 700
     assert rows.select("partition", "offset").distinct().count() == 700
+
+
+def test_mirror_in_any_batching_equals_all_at_once(spark, odd):
+    from dukaflow.jobs import changes as batch_jobs
+    from dukaflow.streaming import envelopes
+
+    topic_dir = _split_topic(spark, odd, 4, table="change_envelopes")
+    root = tempfile.mkdtemp(prefix="mirror-")
+    store = TableStore(spark, f"{root}/store")
+    src = TopicSource(topic=envelopes.ACCOUNTS_TOPIC, path=f"{topic_dir}/*", max_per_trigger=1)
+    envelopes.mirror_customer_accounts(spark, src, store, f"{root}/ck")
+    assert len(store.committed_batches()) == 4
+    assert_same_rows(envelopes.read_mirror(store), batch_jobs.MIRROR_CUSTOMER_ACCOUNTS_SQL, odd)
