@@ -159,3 +159,20 @@ def test_mirror_in_any_batching_equals_all_at_once(spark, odd):
     envelopes.mirror_customer_accounts(spark, src, store, f"{root}/ck")
     assert len(store.committed_batches()) == 4
     assert_same_rows(envelopes.read_mirror(store), batch_jobs.MIRROR_CUSTOMER_ACCOUNTS_SQL, odd)
+
+
+def test_envelope_ingest_resumes_without_repeats(spark, odd):
+    from dukaflow.streaming import envelopes
+
+    topic_dir = _split_topic(spark, odd, 3, table="change_envelopes")
+    held = tempfile.mkdtemp(prefix="held-")
+    os.rename(f"{topic_dir}/003", f"{held}/003")
+    root = tempfile.mkdtemp(prefix="ingest-")
+    store = TableStore(spark, f"{root}/store")
+    src = TopicSource(path=f"{topic_dir}/*", max_per_trigger=1)
+    envelopes.envelope_stream_ingest(spark, src, store, f"{root}/ck")
+    os.rename(f"{held}/003", f"{topic_dir}/003")
+    envelopes.envelope_stream_ingest(spark, src, store, f"{root}/ck")
+    envelopes.envelope_stream_ingest(spark, src, store, f"{root}/ck")
+    assert len(store.committed_batches()) == 3
+    assert_same_rows(store.read(envelopes.LINES), jobs.ENVELOPE_STREAM_INGEST_SQL, odd)
