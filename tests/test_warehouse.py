@@ -99,3 +99,20 @@ def test_compaction_keeps_tables_and_replay_guard(spark, small):
     assert all(len(store.paths(n)) == 1 for n in star.STAR_TABLE_NAMES)
     assert {n: normalized(read_staging(store, n).collect()) for n in star.STAR_TABLE_NAMES} == before
     assert store.append({"sales": lines.limit(0)}, min(batches)) is None
+
+
+def test_upsert_latest_laws(spark, small):
+    lines = read_input(spark, small, "transaction_lines")
+    old = lines.filter(F.col("order_date") < "2024-01-01")
+    new = lines.filter((F.col("order_date") >= "2024-01-01") | F.col("order_date").isNull())
+    part_a, part_b = new.filter(F.col("order_date") < "2024-07-01"), new.filter(
+        (F.col("order_date") >= "2024-07-01") | F.col("order_date").isNull())
+    whole = normalized(star.dim_customer(lines).collect())
+    results = []
+    for order in ((new,), (new, new), (part_a, part_b), (part_b, part_a)):
+        target = TableStore(spark, tempfile.mkdtemp(prefix="upsert-"))
+        build_staging(target, old, ("customer",))
+        for batch in order:
+            merged = plans.upsert_latest(target, batch)
+        results.append(normalized(merged.collect()))
+    assert all(r == whole for r in results)
