@@ -24,7 +24,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     when a column came from a partition number.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
