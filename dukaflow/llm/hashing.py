@@ -30,16 +30,47 @@ def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def pieces(text: np.ndarray, size: int = PIECE) -> Iterator[tuple[int, int]]:
-    """Consecutive spans that cover ``text``, each ending after white space if it holds any."""
+    """Consecutive spans that cover ``text``, each but the last ending after white space.
+
+    A span exceeds ``size`` only by the rest of a word that is longer than that.
+    """
     start = 0
     while len(text) - start > size:
-        blanks = np.flatnonzero(IS_SPACE[text[start:start + size]])
-        end = start + (int(blanks[-1]) + 1 if len(blanks) else size)
+        blanks, end = np.flatnonzero(IS_SPACE[text[start:start + size]]), start + size
+        while not len(blanks) and end < len(text):
+            blanks, end = np.flatnonzero(IS_SPACE[text[end:end + size]]) + end - start, end + size
+        if not len(blanks):
+            break
+        end = start + int(blanks[-1]) + 1
         yield start, end
         start = end
     yield start, len(text)
 
 
+def text_groups(texts: list[np.ndarray], size: int = PIECE) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts with about ``size`` bytes together, or one longer text."""
+    first, held = 0, 0
+    for k, text in enumerate(texts):
+        if held and held + len(text) > size:
+            yield first, k
+            first, held = k, 0
+        held += len(text) + 1
+    if first < len(texts):
+        yield first, len(texts)
+
+
+def joined_word_hashes(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and the number of words of each text."""
+    data = np.frombuffer(b"\n".join(t.tobytes() for t in texts), np.uint8)
+    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for start, end in pieces(data):
+        first, last = word_spans(data[start:end])
+        hashes.append(span_hashes(data[start:end], first, last))
+        starts.append(first + start)
+    text_ends = np.cumsum([len(t) + 1 for t in texts])
+    return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(starts), text_ends), prepend=0)
+
+
 def word_spans(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte of each word and the byte after it."""
     inside = np.zeros(len(text) + 2, np.int8)
@@ -50,8 +81,7 @@ def word_spans(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(text: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, in order."""
-    starts, ends = word_spans(text)
-    return span_hashes(text, starts, ends)
+    return span_hashes(text, *word_spans(text))
 
 
 def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
