@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukaflow.llm.common import read_documents, unit_draw
@@ -96,28 +96,28 @@ def train(labelled: DataFrame, docs: DataFrame, sample: int = SAMPLE, epochs: in
     return _descend(found, table["label"].to_numpy(), epochs)
 
 
-def score(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col`` and the probability that its label is 1.
-
-    Null and empty texts get the model's constant odds.  Only id and text are read.
-    """
+def score(text: Column, model: np.ndarray) -> Column:
+    """The probability that a text's label is 1; null and empty texts get the model's constant odds."""
     odds = model[:-1].astype(np.float32)
     constant = float(model[-1])
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for text in text_bytes(batch["text"]):
-                total, n = 0.0, 0
-                for buckets in _features(text):
-                    total += float(odds[buckets].sum())
-                    n += len(buckets)
-                out.append(1 / (1 + np.exp(-np.clip(total / max(n, 1) + constant, -50, 50))))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(out, pa.float64())], ["id", "score"])
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        out = []
+        for t in text_bytes(texts):
+            total, n = 0.0, 0
+            for buckets in _features(t):
+                total += float(odds[buckets].sum())
+                n += len(buckets)
+            out.append(1 / (1 + np.exp(-np.clip(total / max(n, 1) + constant, -50, 50))))
+        return pa.array(out, pa.float64())
+
+    return scored(text)
+
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return (rows.mapInArrow(scored, f"id {docs.schema[id_col].dataType.simpleString()}, score double")
-            .withColumnRenamed("id", id_col))
+def accepted(docs: DataFrame, model: np.ndarray, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+    """The documents whose score reaches ``threshold``, with all their columns."""
+    return docs.filter(score(F.col(text_col), model) >= threshold)
 
 
 def labels_to_learn_from(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def labels_to_learn_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.filter(~_held_out())
 
 
-def _held_out():
+def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
@@ -134,5 +134,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; ``predicted`` is 1 from ``THRESHOLD`` up."""
     docs = read_documents(spark, tables_dir)
     model = train(labels_to_learn_from(spark, tables_dir), docs)
-    return score(docs, model).select("doc_id", _held_out().alias("held_out"), "score",
-                                     (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    return (docs.select("doc_id", _held_out().alias("held_out"), score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
