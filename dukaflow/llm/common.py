@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from dukaflow.session import new_run_dir
 
+# Spark then deletes a query's shuffle files as soon as the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # White space is these ASCII characters only; a word is a run of anything else.
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
@@ -21,11 +24,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs the tasks it was running, not
     the stages before the write.  Later readers all see the same rows, also
-    when a column came from a partition number.
+    when a column came from a partition number.  The shuffles that made the rows
+    are of no more use, so their disk space is freed.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def word_count(text: Column) -> Column:
