@@ -63,8 +63,18 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(changed)
 
 
-def lists(ids: np.ndarray, values: np.ndarray) -> list[pa.Array]:
-    """Distinct ids, and for each the list of its values."""
-    order, first = runs(ids)
-    cuts = np.r_[first, len(ids)].astype(np.int32)
-    return [pa.array(ids[order][first]), pa.ListArray.from_arrays(pa.array(cuts), pa.array(values[order]))]
+def answered(ids: np.ndarray, values: np.ndarray, bits: int) -> pa.Table:
+    """Values for documents, sorted into buckets of documents; what ``by_document`` takes."""
+    return pa.Table.from_batches([sent((ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40))
+                                       .astype(np.int64) >> (MOST_BITS - bits), ids, values)])
+
+
+def by_document(answers: DataFrame, kind: type, column: str, of: str) -> DataFrame:
+    """One row per document with all its values: id and an array ``column`` of SQL type ``of``."""
+    def gather(bucket: int, ids: np.ndarray, values: np.ndarray) -> pa.Table:
+        order, first = runs(ids)
+        cuts = pa.array(np.r_[first, len(ids)].astype(np.int32))
+        return pa.Table.from_arrays([pa.array(ids[order][first]), pa.ListArray.from_arrays(cuts, pa.array(values[order]))],
+                                    ["id", column])
+
+    return solved(answers, [np.int64, kind], gather, f"id long, {column} array<{of}>")

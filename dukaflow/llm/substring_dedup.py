@@ -94,11 +94,10 @@ def _shared_blocks(docs: DataFrame, window: int, bits: int) -> DataFrame:
             hit = np.repeat(hit.astype(bool), np.diff(np.r_[first, len(order)]))
             doc, found = doc[hit], found[hit]
         number = bucket if bucket >= 0 else -1 - bucket
-        return pa.Table.from_arrays(buckets.lists(doc, (found >> 1).astype(np.int64) | number << BLOCK_HASH_BITS),
-                                    ["id", "hashes"])
+        return buckets.answered(doc, (found >> 1).astype(np.int64) | number << BLOCK_HASH_BITS, bits)
 
-    return buckets.solved(docs.mapInArrow(probe, buckets.schema(2)), [np.int64, np.uint32], meet,
-                          "id long, hashes array<long>")
+    met = buckets.solved(docs.mapInArrow(probe, buckets.schema(2)), [np.int64, np.uint32], meet, buckets.schema(2))
+    return buckets.by_document(met, np.int64, "hashes", "long")
 
 
 def _repeats(docs: DataFrame, window: int, bits: int) -> DataFrame:
@@ -134,10 +133,11 @@ def _repeats(docs: DataFrame, window: int, bits: int) -> DataFrame:
             doc, place = doc[order], place[order]
             later = doc > np.repeat(np.minimum.reduceat(doc, first), np.diff(np.r_[first, len(order)]))
             doc, place = doc[later], place[later]
-        return pa.Table.from_arrays(buckets.lists(doc, place.astype(np.int32)), ["id", "at"])
+        return buckets.answered(doc, place.astype(np.int32), bits)
 
-    return buckets.solved(docs.mapInArrow(extend, buckets.schema(4)), [np.int64, np.uint64, np.uint32, np.uint32], meet,
-                          "id long, at array<int>")
+    met = buckets.solved(docs.mapInArrow(extend, buckets.schema(4)), [np.int64, np.uint64, np.uint32, np.uint32], meet,
+                         buckets.schema(2))
+    return buckets.by_document(met, np.int32, "at", "int")
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,9 +153,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     bits = buckets.bucket_bits(size // 6)  # a word and its blank take about six bytes
     known = rows.filter("id is not null")
     hits = stored(_shared_blocks(known, window, bits), "passage-hits")
-    hits = hits.groupBy("id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
     repeats = stored(_repeats(known.join(hits, "id"), window, bits), "passage-repeats")
-    repeats = repeats.groupBy("id").agg(F.flatten(F.collect_list("at")).alias("at"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
