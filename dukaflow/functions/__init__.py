@@ -126,5 +126,8 @@ def normalized_crm(crm: ColumnOrName) -> Column:
 
 
 def is_json_object(text: ColumnOrName) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is one JSON object and nothing else (no array, scalar, broken or further text)."""
+    text = _col(text)
+    # As the first of two array elements: a reader of the object alone would not notice text after it.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))

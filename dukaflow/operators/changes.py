@@ -28,8 +28,8 @@ from dukaflow.schemas import (
 LINE_COLUMNS = [n for n, _ in TRANSACTION_LINE_FIELDS]
 
 ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("before", T.StringType()),
-    T.StructField("after", T.StringType()),
+    T.StructField("before", T.VariantType()),
+    T.StructField("after", T.VariantType()),
     T.StructField("source", T.StructType([
         T.StructField("name", T.StringType()),
         T.StructField("db", T.StringType()),
@@ -74,9 +74,39 @@ def message_text(messages: DataFrame) -> DataFrame:
                            F.col("value").cast("string").alias("value"))
 
 
+# Text fields that may also be sent as a whole number.
+NUMBER_OR_TEXT = ("invoice_number",)
+
+
+def _untyped(t: T.DataType) -> T.DataType:
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _untyped(f.dataType)) for f in t.fields])
+    return T.VariantType()
+
+
+def _typed(value: Column, t: T.DataType, name: str = "") -> Column:
+    """``value`` as ``t`` if its JSON type fits, else null; a variant gives its JSON text."""
+    if isinstance(t, T.StructType):
+        fields = [_typed(value[f.name], f.dataType, f.name).alias(f.name) for f in t.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(t, T.VariantType):
+        return value.cast("string")
+    kind = F.schema_of_variant(value)
+    if isinstance(t, T.StringType):
+        return F.when(kind.isin("STRING", "BIGINT") if name in NUMBER_OR_TEXT else kind == "STRING", value.cast("string"))
+    fits = kind == "BIGINT"
+    if isinstance(t, T.DecimalType):
+        fits = fits | kind.startswith("DECIMAL") | (kind == "DOUBLE")
+    return F.when(fits, F.try_variant_get(value, "$", t.simpleString()))
+
+
 def decode_json(text: Column, schema: T.StructType) -> Column:
-    """Parses JSON text against a fixed schema; missing or mistyped fields are null."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    """Parses JSON text against a fixed schema; missing or mistyped fields are null.
+
+    Spark's own reader turns numbers into text and quoted numbers into numbers,
+    so fields are read without a type first and kept only if theirs fits.
+    """
+    return _typed(F.from_json(text, _untyped(schema), {"mode": "PERMISSIVE"}), schema)
 
 
 def flatten_record(df: DataFrame, record: str = "record") -> DataFrame:
@@ -160,7 +190,7 @@ def decode_messages(messages: DataFrame, topic: str = TRANSACTIONS_TOPIC) -> tup
 def decode_date_time(messages: DataFrame, topic: str = TRANSACTIONS_TOPIC) -> DataFrame:
     """Decoded ``order_date`` and 'HH:mm:ss' ``order_time`` of every JSON-object message."""
     text = F.col("value").cast("string")
-    rec = F.from_json(text, T.StructType([T.StructField("order_date", T.IntegerType()),
+    rec = decode_json(text, T.StructType([T.StructField("order_date", T.IntegerType()),
                                           T.StructField("order_time", T.LongType())]))
     return (messages.filter((F.col("topic") == F.lit(topic)) & is_json_object(text))
             .select("partition", "offset",

@@ -19,6 +19,7 @@ from dukaflow.plans.staging import stage_batch
 from dukaflow.sinks.store import TableStore
 
 _NULL_CHUNK = "null"
+_WRITER = "backfill"
 
 
 def _chunks(dates: list[dt.date], size: int) -> list[list[dt.date]]:
@@ -28,7 +29,7 @@ def _chunks(dates: list[dt.date], size: int) -> list[list[dt.date]]:
 def _progress(store: TableStore) -> tuple[dt.date | None, bool]:
     """(last completed date, whether the null-date chunk is done) from the commit notes."""
     last, null_done = None, False
-    for note in store.notes("append"):
+    for note in store.notes(_WRITER):
         if note == _NULL_CHUNK:
             null_done = True
         else:
@@ -55,10 +56,11 @@ def backfill_by_day(store: TableStore, lines: DataFrame, days_per_commit: int =
         if max_commits is not None and commits >= max_commits:
             return False
         part = lines.filter(F.col("order_date").between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        stage_batch(store, part, store.next_batch_id(), by=("order_date",), note=chunk[-1].isoformat())
+        stage_batch(store, part, store.next_batch_id(_WRITER), _WRITER, by=("order_date",), note=chunk[-1].isoformat())
         commits += 1
     if not null_done:
         if max_commits is not None and commits >= max_commits:
             return False
-        stage_batch(store, lines.filter(F.col("order_date").isNull()), store.next_batch_id(), note=_NULL_CHUNK)
+        stage_batch(store, lines.filter(F.col("order_date").isNull()), store.next_batch_id(_WRITER), _WRITER,
+                    note=_NULL_CHUNK)
     return True

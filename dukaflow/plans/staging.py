@@ -28,7 +28,7 @@ def build_staging(store: TableStore, lines: DataFrame,
     return store.replace(star.contributions(lines, names), note="batch build")
 
 
-def stage_batch(store: TableStore, lines: DataFrame, batch_id: int,
+def stage_batch(store: TableStore, lines: DataFrame, batch_id: int, writer: str,
                 names: tuple[str, ...] = star.STAR_TABLE_NAMES,
                 extra: dict[str, DataFrame] | None = None, note: str = "",
                 by: tuple[str, ...] = ()) -> str | None:
@@ -38,7 +38,7 @@ def stage_batch(store: TableStore, lines: DataFrame, batch_id: int,
     """
     tables = star.contributions(lines, names, by)
     tables.update(extra or {})
-    return store.append(tables, batch_id, note=note)
+    return store.append(tables, batch_id, writer, note=note)
 
 
 def read_staged(store: TableStore, name: str) -> DataFrame:

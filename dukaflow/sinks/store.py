@@ -7,8 +7,10 @@ while it is being read fails half-way.  ``TableStore`` keeps every write:
 * a commit is one small JSON row appended to ``<root>/_log/`` naming the
   tables it wrote, so several tables become visible together or not at all;
 * ``replace`` makes a table's new folder its whole content from then on;
-  ``append`` adds a folder tagged with a micro-batch id, and a batch id that
-  is already committed is skipped, so a replayed micro-batch changes nothing.
+  ``append`` adds a folder tagged with its writer and the writer's batch id.
+  A batch that this writer has committed is skipped, so a replayed micro-batch
+  changes nothing, while writers that share a table never mistake each other's
+  batches for their own.
 
 Readers resolve the log to a list of folders and read them with one Parquet
 scan.  Nothing is ever deleted; a long-lived table is compacted by replacing
@@ -35,6 +37,7 @@ MAX_PARALLEL_WRITES = 8
 LOG_SCHEMA = T.StructType([
     T.StructField("commit_id", T.StringType()),
     T.StructField("kind", T.StringType()),
+    T.StructField("writer", T.StringType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("note", T.StringType()),
@@ -75,10 +78,10 @@ class TableStore:
         return self._rows
 
     def _commit(self, kind: str, tables: list[str], batch_id: int | None, note: str, commit_id: str,
-                location: str | None = None, counts: dict[str, int] | None = None,
+                writer: str | None = None, location: str | None = None, counts: dict[str, int] | None = None,
                 schemas: dict[str, str] | None = None) -> None:
         log = self._log()
-        row = (commit_id, kind, batch_id, tables, note, location, counts, schemas)
+        row = (commit_id, kind, writer, batch_id, tables, note, location, counts, schemas)
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_log")
         log.append(Row(**dict(zip(LOG_SCHEMA.fieldNames(), row))))
 
@@ -86,16 +89,12 @@ class TableStore:
     def _new_id() -> str:
         return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def committed_batches(self) -> set[int]:
-        return {r.batch_id for r in self._log() if r.kind == "append" and r.batch_id is not None}
+    def committed_batches(self, writer: str) -> set[int]:
+        return {r.batch_id for r in self._log() if r.kind == "append" and r.writer == writer}
 
-    def notes(self, kind: str | None = None) -> list[str]:
-        """Notes of the commits (of one kind), oldest first."""
-        return [r.note for r in self._log() if r.note and (kind is None or r.kind == kind)]
-
-    def last_note(self, kind: str | None = None) -> str | None:
-        notes = self.notes(kind)
-        return notes[-1] if notes else None
+    def notes(self, writer: str) -> list[str]:
+        """Notes of one writer's commits, oldest first."""
+        return [r.note for r in self._log() if r.note and r.writer == writer]
 
     def tables(self) -> set[str]:
         return {t for r in self._log() for t in r.tables}
@@ -126,17 +125,17 @@ class TableStore:
         self._commit("replace", sorted(tables), None, note, commit_id, counts=counts)
         return commit_id
 
-    def append(self, tables: dict[str, DataFrame], batch_id: int, note: str = "") -> str | None:
+    def append(self, tables: dict[str, DataFrame], batch_id: int, writer: str, note: str = "") -> str | None:
         """Add one micro-batch's rows to each table, all in one commit.
 
-        Returns the commit id, or None when ``batch_id`` was already committed
-        (a replay), in which case nothing is written.
+        Returns the commit id, or None when ``writer`` has already committed
+        ``batch_id`` (a replay), in which case nothing is written.
         """
-        if batch_id in self.committed_batches():
+        if batch_id in self.committed_batches(writer):
             return None
         commit_id = self._new_id()
         counts = self._write(tables, commit_id)
-        self._commit("append", sorted(tables), batch_id, note, commit_id, counts=counts)
+        self._commit("append", sorted(tables), batch_id, note, commit_id, writer=writer, counts=counts)
         return commit_id
 
     def create(self, schemas: dict[str, T.StructType], note: str = "create") -> str | None:
@@ -158,8 +157,8 @@ class TableStore:
             n = (r.counts or {}).get(name, 0)
             if r.kind == "replace":
                 total, seen = n, set()
-            elif r.batch_id not in seen:
-                seen.add(r.batch_id)
+            elif (r.writer, r.batch_id) not in seen:
+                seen.add((r.writer, r.batch_id))
                 total += n
         return total
 
@@ -169,8 +168,8 @@ class TableStore:
         self._commit("replace", [name], None, note, commit_id, location=location)
         return commit_id
 
-    def next_batch_id(self) -> int:
-        done = self.committed_batches()
+    def next_batch_id(self, writer: str) -> int:
+        done = self.committed_batches(writer)
         return max(done) + 1 if done else 0
 
     def folder(self, name: str, commit_id: str) -> str:
@@ -181,14 +180,14 @@ class TableStore:
 
     def paths(self, name: str) -> list[str]:
         out: list[str] = []
-        seen: set[int] = set()
+        seen: set[tuple[str, int]] = set()
         for r in self._log():
             if name not in r.tables or r.kind == "create":
                 continue
             if r.kind == "replace":
                 out, seen = [r.location or f"{self.root}/{name}/{r.commit_id}"], set()
-            elif r.batch_id not in seen:
-                seen.add(r.batch_id)
+            elif (r.writer, r.batch_id) not in seen:
+                seen.add((r.writer, r.batch_id))
                 out.append(f"{self.root}/{name}/{r.commit_id}")
         return out
 

@@ -33,16 +33,17 @@ def read_catalogs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
             read_table(spark, table_path(tables_dir, CUSTOMER_CATALOG.name), CUSTOMER_CATALOG))
 
 
-def scan_parallel(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks before heavy per-row work.
+# An input of fewer partitions than this is small, or stored as few large row groups.
+FEW_PARTITIONS = 8
+
+
+def scan_parallel(df: DataFrame) -> DataFrame:
+    """Spread a scan of a few tasks over the cluster before heavy per-row work.
 
     A table stored as one large row group is scanned by a single task; JSON
-    decoding of such a table would then run on one core.  Inputs that already
-    arrive in enough partitions are left alone, so no shuffle is added at scale.
+    decoding of such a table would then run on one core.  Larger inputs are
+    never shuffled for it, however many cores there are.
     """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    # Within a factor of two of the cores, a round-robin shuffle costs more than it gains.
-    if df.rdd.getNumPartitions() * 2 >= wanted:
+    if df.rdd.getNumPartitions() >= FEW_PARTITIONS:
         return df
-    return df.repartition(wanted)
+    return df.repartition(max(FEW_PARTITIONS, df.sparkSession.sparkContext.defaultParallelism))

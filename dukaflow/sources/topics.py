@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from dukaflow.schemas import CHANGE_MESSAGES, TRANSACTIONS_TOPIC
 
 
+FILES_PER_TRIGGER = 1000
+OFFSETS_PER_TRIGGER = 50_000_000
+
+
 @dataclass(frozen=True)
 class TopicSource:
     """Where a change topic is read from.
@@ -25,7 +29,8 @@ class TopicSource:
     ``path`` is a Parquet file or folder of topic rows (``format="parquet"``);
     for Kafka, ``options`` carries ``kafka.bootstrap.servers`` and friends.
     ``max_per_trigger`` bounds one micro-batch (files for Parquet, offsets
-    for Kafka).
+    for Kafka), so that a long backlog is worked off in steps; by default it is
+    ``FILES_PER_TRIGGER`` or ``OFFSETS_PER_TRIGGER``.
     """
 
     topic: str = TRANSACTIONS_TOPIC
@@ -54,15 +59,13 @@ def stream_scan(spark: SparkSession, source: TopicSource) -> DataFrame:
                   .option("subscribe", source.topic)
                   .option("startingOffsets", "earliest")
                   .option("failOnDataLoss", "true"))
-        if source.max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(source.max_per_trigger))
+        reader = reader.option("maxOffsetsPerTrigger", str(source.max_per_trigger or OFFSETS_PER_TRIGGER))
         for k, v in source.options.items():
             reader = reader.option(k, v)
         df = reader.load()
     else:
         reader = spark.readStream.schema(CHANGE_MESSAGES.schema)
-        if source.max_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(source.max_per_trigger))
+        reader = reader.option("maxFilesPerTrigger", str(source.max_per_trigger or FILES_PER_TRIGGER))
         for k, v in source.options.items():
             reader = reader.option(k, v)
         df = reader.parquet(stream_path(source.path))

@@ -18,7 +18,7 @@ from dukaflow.operators import changes, star
 from dukaflow.plans.staging import stage_batch
 from dukaflow.sinks.store import TableStore
 from dukaflow.sources import TopicSource, scan_parallel, stream_scan
-from dukaflow.streaming import run_query, start
+from dukaflow.streaming import run_query, start, writer_of
 
 LINES = "lines"
 ENVELOPE_REJECTS = "envelope_rejects"
@@ -30,7 +30,8 @@ _LINE_KEYS = ("crm", "invoice_number", "order_date", "product_code")
 
 
 def _ingest_batch(store: TableStore, batch: DataFrame, batch_id: int, stage: bool) -> None:
-    if batch_id in store.committed_batches():
+    writer = writer_of(batch)
+    if batch_id in store.committed_batches(writer):
         return
     env = changes.transaction_envelopes(scan_parallel(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     env.count()
@@ -43,10 +44,11 @@ def _ingest_batch(store: TableStore, batch: DataFrame, batch_id: int, stage: boo
             usable = lines
             for c in _LINE_KEYS:
                 usable = usable.filter(F.col(c).isNotNull())
-            stage_batch(store, usable.drop("partition", "offset", "op"), batch_id,
+            stage_batch(store, usable.drop("partition", "offset", "op"), batch_id, writer,
                         extra={ENVELOPE_OPS: ops}, note="envelopes")
         else:
-            store.append({LINES: lines, ENVELOPE_REJECTS: rejects, ENVELOPE_OPS: ops}, batch_id, note="envelopes")
+            store.append({LINES: lines, ENVELOPE_REJECTS: rejects, ENVELOPE_OPS: ops}, batch_id, writer,
+                         note="envelopes")
     finally:
         env.unpersist()
 
@@ -72,11 +74,12 @@ def operation_counts(store: TableStore) -> DataFrame:
 
 
 def _mirror_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    if batch_id in store.committed_batches():
+    writer = writer_of(batch)
+    if batch_id in store.committed_batches(writer):
         return
     events = changes.account_events(scan_parallel(batch))
     latest = star.latest_per_key(events, ("crm",), changes.ACCOUNT_EVENT_ORDER + changes.ACCOUNT_VALUES)
-    store.append({ACCOUNTS: latest}, batch_id, note="accounts")
+    store.append({ACCOUNTS: latest}, batch_id, writer, note="accounts")
 
 
 def mirror_customer_accounts(spark: SparkSession, source: TopicSource, store: TableStore,

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from dukaflow.operators import changes, star
 from dukaflow.sinks.store import TableStore
 from dukaflow.sources import TopicSource, stream_scan
-from dukaflow.streaming import run_query, start
+from dukaflow.streaming import run_query, start, writer_of
 
 INVOICE_COUNT = "invoice_count"
 
@@ -41,12 +41,13 @@ def running_totals(spark: SparkSession, source: TopicSource, store: TableStore,
     totals = _aggregate(name, star.keyed_lines(lines))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        if batch_id in store.committed_batches():
+        writer = writer_of(df)
+        if batch_id in store.committed_batches(writer):
             # A replayed batch: its rows are stored already, but the state
             # store still has to see every partition run to commit its version.
             df.write.format("noop").mode("overwrite").save()
             return
-        store.append({name: df.withColumn("_batch", F.lit(batch_id).cast("long"))}, batch_id, note="update")
+        store.append({name: df.withColumn("_batch", F.lit(batch_id).cast("long"))}, batch_id, writer, note="update")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write)
     run_query(start(writer, checkpoint))

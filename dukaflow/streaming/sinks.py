@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dukaflow.sinks.store import TableStore
-from dukaflow.streaming import run_query, start
+from dukaflow.streaming import run_query, start, writer_of
 
 
 def snapshot_sink(result: DataFrame, store: TableStore, table: str, checkpoint: str) -> TableStore:
@@ -25,6 +25,6 @@ def snapshot_sink(result: DataFrame, store: TableStore, table: str, checkpoint:
 def append_sink(rows: DataFrame, store: TableStore, table: str, checkpoint: str) -> TableStore:
     """Append each micro-batch of a stateless stream to ``table`` exactly once."""
     writer = rows.writeStream.foreachBatch(
-        lambda df, batch_id: store.append({table: df}, batch_id, note="append"))
+        lambda df, batch_id: store.append({table: df}, batch_id, writer_of(df), note="append"))
     run_query(start(writer, checkpoint))
     return store

@@ -17,7 +17,7 @@ from dukaflow.operators import changes, star
 from dukaflow.plans.staging import REJECTED, stage_batch
 from dukaflow.sinks.store import TableStore
 from dukaflow.sources import TopicSource, scan_parallel, stream_scan
-from dukaflow.streaming import run_query, start
+from dukaflow.streaming import run_query, start, writer_of
 
 
 def stage_messages(store: TableStore, batch: DataFrame, batch_id: int,
@@ -27,7 +27,8 @@ def stage_messages(store: TableStore, batch: DataFrame, batch_id: int,
     ``strict`` rejects lines without crm, invoice key, date or product code;
     otherwise only values that hold no JSON object are rejected.
     """
-    if batch_id in store.committed_batches():
+    writer = writer_of(batch)
+    if batch_id in store.committed_batches(writer):
         return
     decoded = changes.decode_lines(scan_parallel(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     # Decode once: the tables of the commit are written concurrently from the cached batch.
@@ -35,7 +36,7 @@ def stage_messages(store: TableStore, batch: DataFrame, batch_id: int,
     try:
         extra = {REJECTED: changes.rejected_messages(decoded, strict=strict)} if with_rejected else {}
         lines = changes.accepted_lines(decoded, keep=(), strict=strict)
-        stage_batch(store, lines, batch_id, names, extra, note="stream")
+        stage_batch(store, lines, batch_id, writer, names, extra, note="stream")
     finally:
         decoded.unpersist()
 
@@ -64,6 +65,6 @@ def stream_raw(spark: SparkSession, source: TopicSource, store: TableStore, chec
     """Copy the topic's raw rows into ``table``, each row exactly once across restarts."""
     messages = stream_scan(spark, source)
     writer = messages.writeStream.foreachBatch(
-        lambda df, batch_id: store.append({table: df}, batch_id, note="raw"))
+        lambda df, batch_id: store.append({table: df}, batch_id, writer_of(df), note="raw"))
     run_query(start(writer, checkpoint))
     return store

@@ -13,8 +13,8 @@ from dukaflow.sinks.store import TableStore
 def test_store_replace_append_and_replay(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
     store.replace({"t": spark.createDataFrame([(1,), (2,)], "x int")})
-    assert store.append({"t": spark.createDataFrame([(3,)], "x int")}, 0) is not None
-    assert store.append({"t": spark.createDataFrame([(3,)], "x int")}, 0) is None
+    assert store.append({"t": spark.createDataFrame([(3,)], "x int")}, 0, "a") is not None
+    assert store.append({"t": spark.createDataFrame([(3,)], "x int")}, 0, "a") is None
     assert sorted(r.x for r in store.read("t").collect()) == [1, 2, 3]
     fresh = TableStore(spark, store.root)
     assert sorted(r.x for r in fresh.read("t").collect()) == [1, 2, 3]

@@ -63,7 +63,7 @@ def test_backfill_does_not_depend_on_chunking_and_resumes(spark, small):
     weekly = TableStore(spark, f"{root}/weekly")
     # A backfill stopped after three commits, then resumed from a fresh store object.
     assert not backfill.backfill_by_day(weekly, lines, 7, max_commits=3)
-    assert len(weekly.committed_batches()) == 3
+    assert len(weekly.committed_batches("backfill")) == 3
     assert backfill.backfill_by_day(TableStore(spark, weekly.root), lines, 7)
     weekly.refresh()
     for name in star.STAR_TABLE_NAMES:
@@ -94,11 +94,11 @@ def test_compaction_keeps_tables_and_replay_guard(spark, small):
     store = TableStore(spark, tempfile.mkdtemp(prefix="compact-"))
     backfill.backfill_by_day(store, lines, 120)
     before = {n: normalized(read_staging(store, n).collect()) for n in star.STAR_TABLE_NAMES}
-    batches = store.committed_batches()
+    batches = store.committed_batches("backfill")
     compact_staging(store)
     assert all(len(store.paths(n)) == 1 for n in star.STAR_TABLE_NAMES)
     assert {n: normalized(read_staging(store, n).collect()) for n in star.STAR_TABLE_NAMES} == before
-    assert store.append({"sales": lines.limit(0)}, min(batches)) is None
+    assert store.append({"sales": lines.limit(0)}, min(batches), "backfill") is None
 
 
 def test_upsert_latest_laws(spark, small):
