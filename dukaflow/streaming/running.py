@@ -47,7 +47,9 @@ def running_totals(spark: SparkSession, source: TopicSource, store: TableStore,
             # store still has to see every partition run to commit its version.
             df.write.format("noop").mode("overwrite").save()
             return
-        store.append({name: df.withColumn("_batch", F.lit(batch_id).cast("long"))}, batch_id, writer, note="update")
+        # Numbered by the store, whose batches also those of a later checkpoint follow.
+        number = F.lit(len(store.paths(name))).cast("long")
+        store.append({name: df.withColumn("_batch", number)}, batch_id, writer, note="update")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write)
     run_query(start(writer, checkpoint))

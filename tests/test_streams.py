@@ -65,11 +65,11 @@ def test_stream_staging_independent_of_split_and_restart(spark, small):
     os.rename(f"{topic_dir}/003", f"{held}/003")
     os.rename(f"{topic_dir}/004", f"{held}/004")
     stream_star_schema(spark, src, store, f"{root}/ck1")
-    assert len(store.committed_batches()) == 2
+    assert len(store.paths("sales")) == 2
     os.rename(f"{held}/003", f"{topic_dir}/003")
     os.rename(f"{held}/004", f"{topic_dir}/004")
     stream_star_schema(spark, src, store, f"{root}/ck1")
-    assert len(store.committed_batches()) == 4
+    assert len(store.paths("sales")) == 4
     single = TableStore(spark, f"{root}/single")
     stream_star_schema(spark, TopicSource(path=f"{topic_dir}/*"), single, f"{root}/ck3")
     for name in star.STAR_TABLE_NAMES:
@@ -88,7 +88,10 @@ def test_replayed_batch_changes_nothing(spark, small):
     before = normalized(read_staging(store, "sales").collect())
     # A replay of batch 0 (as after a lost commit of the checkpoint) is skipped by the store.
     from dukaflow.streaming.staging import stage_messages
+    with open(f"{root}/ck/metadata") as f:
+        spark.sparkContext.setLocalProperty("sql.streaming.queryId", json.load(f)["id"])
     stage_messages(store, read_input(spark, small, "change_messages"), 0, star.STAR_TABLE_NAMES, True)
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
     assert normalized(read_staging(store, "sales").collect()) == before
     # Restarting from the same checkpoint processes nothing new.
     stream_star_schema(spark, src, store, f"{root}/ck")
@@ -105,7 +108,7 @@ def test_running_totals_survive_restart(spark, small):
     running.running_totals(spark, src, store, f"{root}/ck", "sales")
     os.rename(f"{held}/003", f"{topic_dir}/003")
     running.running_totals(spark, src, store, f"{root}/ck", "sales")
-    assert len(store.committed_batches()) == 3
+    assert len(store.paths("sales")) == 3
     assert_same_rows(running.current_totals(store, "sales"), jobs.STREAM_SALES_TOTALS_SQL, small)
 
 
@@ -157,7 +160,7 @@ def test_mirror_in_any_batching_equals_all_at_once(spark, odd):
     store = TableStore(spark, f"{root}/store")
     src = TopicSource(topic=envelopes.ACCOUNTS_TOPIC, path=f"{topic_dir}/*", max_per_trigger=1)
     envelopes.mirror_customer_accounts(spark, src, store, f"{root}/ck")
-    assert len(store.committed_batches()) == 4
+    assert len(store.paths(envelopes.ACCOUNTS)) == 4
     assert_same_rows(envelopes.read_mirror(store), batch_jobs.MIRROR_CUSTOMER_ACCOUNTS_SQL, odd)
 
 
@@ -174,5 +177,5 @@ def test_envelope_ingest_resumes_without_repeats(spark, odd):
     os.rename(f"{held}/003", f"{topic_dir}/003")
     envelopes.envelope_stream_ingest(spark, src, store, f"{root}/ck")
     envelopes.envelope_stream_ingest(spark, src, store, f"{root}/ck")
-    assert len(store.committed_batches()) == 3
+    assert len(store.paths(envelopes.LINES)) == 3
     assert_same_rows(store.read(envelopes.LINES), jobs.ENVELOPE_STREAM_INGEST_SQL, odd)
