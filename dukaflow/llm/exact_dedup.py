@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dukaflow.llm.common import SPACE, read_documents
+from dukaflow.llm.common import SPACE, read_documents, stored
 
 SALTS = 16
 
@@ -51,7 +51,8 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns.  Ids identify documents here."""
-    stays = copy_groups(docs, id_col, text_col).filter("kept").select(F.col(id_col).alias("_stays"))
+    # Stored, so that the shuffled texts are gone before the documents are shuffled once more.
+    stays = stored(copy_groups(docs, id_col, text_col).filter("kept").select(F.col(id_col).alias("_stays")), "stays")
     return docs.join(stays, docs[id_col].eqNullSafe(stays["_stays"]), "left_semi")
 
 
