@@ -45,25 +45,41 @@ def _vectors(table: pa.Table) -> np.ndarray:
     return np.concatenate([np.zeros(0), *values]).astype(np.float64).reshape(table.num_rows, -1)
 
 
-def _candidates(order: np.ndarray, sorted_to: np.ndarray, centre: np.ndarray, enough: int, most: int) -> np.ndarray:
-    """Rows of a block that collide with ``centre`` often enough, from windows just wide enough to give them.
+def _candidates(order: np.ndarray, sorted_to: np.ndarray, centres: np.ndarray, enough: int, most: int) -> list[np.ndarray]:
+    """For each of ``centres``, the rows of a block that collide with it in at least ``enough`` arrays.
 
-    ``order`` and ``sorted_to`` hold a row per projection: the block's rows in
-    ascending order, and their projections.
+    Windows widen until ``most`` rows do.  ``order`` and ``sorted_to`` hold a row
+    per projection: the block's rows in ascending order, and their projections.
     """
-    rows = order.shape[1]
-    counts = np.zeros(rows, np.int64)
-    low = np.array([np.searchsorted(s, c) for s, c in zip(sorted_to, centre)])
-    high, width = low, FIRST_WIDTH
+    projections, rows = order.shape
+
+    def windows(some: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
+        low = [np.searchsorted(s, c - width) for s, c in zip(sorted_to, centres[some].T)]
+        high = [np.searchsorted(s, c + width, "right") for s, c in zip(sorted_to, centres[some].T)]
+        return np.array(low).T, np.array(high).T
+
+    def times(parts: list[np.ndarray]) -> np.ndarray:
+        return np.bincount(np.concatenate(parts), minlength=rows)
+
+    found, still, width = [np.zeros(0, np.int64)] * len(centres), np.arange(len(centres)), FIRST_WIDTH
+    low, high = windows(still, width)
+    # The first windows hold most of their arrays, so what lies outside is counted.
+    counts = [projections - times([o[:a] for o, a in zip(order, lows)] + [o[b:] for o, b in zip(order, highs)])
+              for lows, highs in zip(low.tolist(), high.tolist())]
     while True:
-        wider_low = np.array([np.searchsorted(s, c) for s, c in zip(sorted_to, centre - width)])
-        wider_high = np.array([np.searchsorted(s, c, "right") for s, c in zip(sorted_to, centre + width)])
-        new = [o[a:b] for o, a, b in zip(order, wider_low, low)] + [o[a:b] for o, a, b in zip(order, high, wider_high)]
-        counts += np.bincount(np.concatenate(new), minlength=rows)
-        found = np.flatnonzero(counts >= enough)
-        if len(found) >= most or (wider_high - wider_low).min() == rows:
+        whole = (high - low).min(axis=1) == rows
+        wait = []
+        for k, query in enumerate(still.tolist()):
+            found[query] = np.flatnonzero(counts[query] >= enough)
+            if len(found[query]) < most and not whole[k]:
+                wait.append(k)
+        if not wait:
             return found
-        low, high, width = wider_low, wider_high, width * WIDENING
+        still, low, high, width = still[wait], low[wait], high[wait], width * WIDENING
+        wider_low, wider_high = windows(still, width)
+        for query, *ends in zip(still.tolist(), wider_low.tolist(), low.tolist(), high.tolist(), wider_high.tolist()):
+            counts[query] += times([o[a:b] for o, a, b in zip(order, *ends[:2])] + [o[a:b] for o, a, b in zip(order, *ends[2:])])
+        low, high = wider_low, wider_high
 
 
 def _search(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -82,8 +98,7 @@ def _search(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     centres = np.column_stack([asked / np.sqrt((asked ** 2).sum(1))[:, None], np.zeros(len(asked))]) @ axes
     enough, most = int(COLLISIONS * axes.shape[1]), 3 * k + int(VERIFIED * len(ids))
     out = []
-    for query, vector, centre in zip(queries["id"].to_pylist(), asked, centres):
-        found = _candidates(order, sorted_to, centre, enough, most)
+    for query, vector, found in zip(queries["id"].to_pylist(), asked, _candidates(order, sorted_to, centres, enough, most)):
         found = found[ids[found] != query]
         scores = (vectors[found] * vector).sum(1)
         best = np.lexsort((ids[found], -scores))[:k]
