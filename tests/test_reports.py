@@ -90,7 +90,7 @@ def test_invoice_number_collisions_on_built_rows(spark):
 
     base = example_lines(spark).collect()
     d = dt.date(2024, 2, 1)
-    # Invented reuse: INV00001 again for another customer, INV00004 again a week later, junk labels.
+    # Invented reuse: INV00011 again for another customer, INV00013 also four weeks earlier, junk labels.
     extra = [base[0].asDict() | {"crm": "CRM009"}, base[4].asDict() | {"order_date": d},
              base[1].asDict() | {"invoice_number": "N/A", "crm": "CRM010"}, base[2].asDict() | {"crm": None}]
     rows = [r.asDict() for r in base] + extra
@@ -98,5 +98,5 @@ def test_invoice_number_collisions_on_built_rows(spark):
                                   TRANSACTION_LINES.schema)
     got = {r.invoice_number: (r.customers, r.first_date, r.last_date, r.lines)
            for r in ops.invoice_number_collisions(lines).collect()}
-    assert got == {1: (2, dt.date(2023, 12, 11), dt.date(2023, 12, 11), 3),
-                   4: (1, dt.date(2024, 2, 1), dt.date(2024, 12, 30), 3)}
+    assert got == {11: (2, dt.date(2021, 1, 3), dt.date(2021, 1, 3), 3),
+                   13: (1, dt.date(2024, 2, 1), dt.date(2024, 2, 29), 3)}

@@ -34,24 +34,18 @@ def test_star_tables_match_sql_on_odd_rows(spark, odd, job, sql):
 
 
 CATALOG = {
-    "AJA002": ("Ajab homebaking 2kg", "24", "2100"),
-    "PEM002": ("Pembe homebaking 2kg", "24", "2050"),
-    "AJA001": ("Ajab homebaking 1kg", "24", "2120"),
-    "PEM001": ("Pembe homebaking 1kg", "24", "2070"),
+    "TEA010": ("Green tea 250g", "0.25", "340.50"),
+    "LMP003": ("Desk lamp", "1.75", "2999"),
+    "NTB100": ("Notebook A5", "0.5", "120.25"),
 }
-CUSTOMERS = {
-    "CRM001": ("First customer", "1500000"),
-    "CRM002": ("Second Customer", "1000000"),
-    "CRM004": ("Fourth Customer", "4000000"),
-}
-# Six invented lines; CRM001 moves from Mombasa road to CBD on the fourth line.
+CUSTOMERS = {"CRM017": ("Harbour Books", "250000"), "CRM230": ("Corner Cafe", "80000.50")}
+# Invented lines: one product twice in an invoice, a Sunday in ISO week 53, a leap day, a customer who moves.
 EXAMPLE = [
-    ("INV00001", "CRM001", "Mombasa road", dt.date(2023, 12, 11), 32700000100, "AJA002", 2),
-    ("INV00001", "CRM001", "Mombasa road", dt.date(2023, 12, 11), 32700000200, "PEM002", 1),
-    ("INV00002", "CRM002", "CBD", dt.date(2023, 12, 11), 45296123456, "AJA002", 5),
-    ("INV00003", "CRM001", "CBD", dt.date(2023, 12, 11), 86399999999, "AJA002", 1),
-    ("INV00004", "CRM004", "Eastleigh", dt.date(2024, 12, 30), 300000000, "AJA001", 3),
-    ("INV00004", "CRM004", "Eastleigh", dt.date(2024, 12, 30), 300000050, "PEM001", 4),
+    ("INV00011", "CRM017", "Pier 4", dt.date(2021, 1, 3), 30600000000, "TEA010", 4),
+    ("INV00011", "CRM017", "Pier 4", dt.date(2021, 1, 3), 30600000000, "TEA010", 6),
+    ("INV00012", "CRM230", "Station", dt.date(2021, 1, 3), 61509000000, "LMP003", 1),
+    ("INV00013", "CRM017", "Old town", dt.date(2024, 2, 29), 1000000, "NTB100", 8),
+    ("INV00013", "CRM017", "Old town", dt.date(2024, 2, 29), 1000000, "LMP003", 2),
 ]
 
 
@@ -68,22 +62,21 @@ def example_lines(spark):
 def test_worked_example(spark):
     lines = example_lines(spark)
     sales = {(r[0], r[2]): (r[3], r[4]) for r in star.fact_sales(lines).collect()}
-    assert sales == {(1, "AJA002"): (4200.0, 48.0), (1, "PEM002"): (2050.0, 24.0),
-                     (2, "AJA002"): (10500.0, 120.0), (3, "AJA002"): (2100.0, 24.0),
-                     (4, "AJA001"): (6360.0, 72.0), (4, "PEM001"): (8280.0, 96.0)}
+    assert sales == {(11, "TEA010"): (3405.0, 2.5), (12, "LMP003"): (2999.0, 1.75),
+                     (13, "NTB100"): (962.0, 4.0), (13, "LMP003"): (5998.0, 3.5)}
     inv = {r.invoice_number: r.total_amount for r in star.invoice_totals(lines).collect()}
-    assert inv == {1: 6250.0, 2: 10500.0, 3: 2100.0, 4: 14640.0}
+    assert inv == {11: 3405.0, 12: 2999.0, 13: 6960.0}
     logistics = {(r.invoice_number, r.location): r.total_weight for r in star.shipment_weights(lines).collect()}
-    assert logistics == {(1, "Mombasa road"): 72.0, (2, "CBD"): 120.0, (3, "CBD"): 24.0, (4, "Eastleigh"): 168.0}
+    assert logistics == {(11, "Pier 4"): 2.5, (12, "Station"): 1.75, (13, "Old town"): 7.5}
     units = {(r.product_code, r.order_date): r.total_quantity for r in star.daily_product_units(lines).collect()}
-    assert units[("AJA002", dt.date(2023, 12, 11))] == 8
+    assert units == {("TEA010", dt.date(2021, 1, 3)): 10, ("LMP003", dt.date(2021, 1, 3)): 1,
+                     ("NTB100", dt.date(2024, 2, 29)): 8, ("LMP003", dt.date(2024, 2, 29)): 2}
     times = {r.order_date: (r.day, r.month, r.order_time, r.week, r.year) for r in star.dim_time(lines).collect()}
-    assert times == {dt.date(2023, 12, 11): (11, 12, "23:59:59", 50, 2023),
-                     dt.date(2024, 12, 30): (30, 12, "00:05:00", 1, 2024)}
+    assert times == {dt.date(2021, 1, 3): (3, 1, "17:05:09", 53, 2021),
+                     dt.date(2024, 2, 29): (29, 2, "00:00:01", 9, 2024)}
     customers = {r.crm: (r.location, r.credit_limit) for r in star.dim_customer(lines).collect()}
-    assert customers == {"CRM001": ("CBD", 1500000.0), "CRM002": ("CBD", 1000000.0),
-                         "CRM004": ("Eastleigh", 4000000.0)}
-    assert star.dim_product(lines).count() == 4
+    assert customers == {"CRM017": ("Old town", 250000.0), "CRM230": ("Station", 80000.5)}
+    assert star.dim_product(lines).count() == 3
 
 
 def test_merge_of_split_equals_whole(spark):
