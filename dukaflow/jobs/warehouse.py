@@ -58,6 +58,18 @@ def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.publish_star_schema(staging, warehouse)
 
 
+def publish_any_format(spark: SparkSession, tables_dir: str, staging_format: str = "orc",
+                       warehouse_format: str = "json", staging_options: dict[str, str] | None = None,
+                       warehouse_options: dict[str, str] | None = None) -> DataFrame:
+    """The star schema published through stores of the chosen file formats; how filled each warehouse column is."""
+    root = new_run_dir(spark, "publish_any_format")
+    staging = TableStore(spark, f"{root}/staging", staging_format, staging_options)
+    warehouse = TableStore(spark, f"{root}/warehouse", warehouse_format, warehouse_options)
+    build_staging(staging, _lines(spark, tables_dir))
+    plans.publish_star_schema(staging, warehouse)
+    return plans.warehouse_fill(warehouse)
+
+
 def publish_consistent_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All seven warehouse tables published as one snapshot; rows per table and the snapshot id."""
     staging, warehouse = _stores(spark, "publish_consistent_snapshot")
@@ -157,6 +169,17 @@ def _publish_sql(source: str | None = None, rejected: bool = True) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def _fill_sql() -> str:
+    parts = []
+    for name, spec in WAREHOUSE_TABLES.items():
+        ok = " AND ".join(f"{c} IS NOT NULL" for c in spec.required)
+        for c in spec.columns:
+            parts.append(f"SELECT '{spec.name}' AS table_name, '{c}' AS column_name, count({c}) AS filled, "
+                         f"count(DISTINCT {c}) AS distinct_values FROM ({STAR_SQL[name]}) WHERE {ok}")
+    return "\nUNION ALL\n".join(parts)
+
+
+PUBLISH_ANY_FORMAT_SQL = _fill_sql()
 BATCH_STAR_SCHEMA_SQL = _counts_sql()
 BACKFILL_BY_DAY_SQL = BATCH_STAR_SCHEMA_SQL
 COMPACT_STAGING_SQL = BATCH_STAR_SCHEMA_SQL

@@ -1,6 +1,7 @@
-"""A folder of Parquet tables with an append-only commit log.
+"""A folder of tables with an append-only commit log.
 
-Plain Parquet has no transactions and no MERGE, and overwriting a folder
+Tables are Parquet files, or of any other file format that Spark reads and
+writes.  Plain files have no transactions and no MERGE, and overwriting a folder
 while it is being read fails half-way.  ``TableStore`` keeps every write:
 
 * each write goes to a new folder ``<root>/<table>/<commit id>/``;
@@ -12,8 +13,7 @@ while it is being read fails half-way.  ``TableStore`` keeps every write:
   changes nothing, while writers that share a table never mistake each other's
   batches for their own.
 
-Readers resolve the log to a list of folders and read them with one Parquet
-scan.  Nothing is ever deleted; a long-lived table is compacted by replacing
+Readers resolve the log to a list of folders and read them with one scan.  Nothing is ever deleted; a long-lived table is compacted by replacing
 it with its merged content, after which older folders are no longer read.
 The log is small (one row per commit) and is the only thing read on the
 driver.
@@ -52,12 +52,16 @@ class TableStore:
 
     The store object keeps the commit log it has read, adding its own commits
     to it; a store has one writer at a time, and ``refresh`` re-reads the log
-    written by others.
+    written by others.  ``file_format`` and ``options`` are those of Spark's readers
+    and writers and hold for all tables of the store.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet",
+                 options: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.file_format = file_format
+        self.options = options or {}
         self._rows: list[Row] | None = None
 
     # ------------------------------------------------------------- log
@@ -79,9 +83,11 @@ class TableStore:
 
     def _commit(self, kind: str, tables: list[str], batch_id: int | None, note: str, commit_id: str,
                 writer: str | None = None, location: str | None = None, counts: dict[str, int] | None = None,
-                schemas: dict[str, str] | None = None) -> None:
+                schemas: dict[str, T.StructType] | None = None) -> None:
         log = self._log()
-        row = (commit_id, kind, writer, batch_id, tables, note, location, counts, schemas)
+        # A schema is noted when it is new to its table.
+        new = {n: s.json() for n, s in (schemas or {}).items() if self._declared_schema(n) != s}
+        row = (commit_id, kind, writer, batch_id, tables, note, location, counts, new)
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_log")
         log.append(Row(**dict(zip(LOG_SCHEMA.fieldNames(), row))))
 
@@ -109,8 +115,8 @@ class TableStore:
         def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
             name, df = item
             seen = Observation(f"rows_{name}")
-            df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
-                f"{self.root}/{name}/{commit_id}")
+            df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format(self.file_format).options(
+                **self.options).mode("errorifexists").save(f"{self.root}/{name}/{commit_id}")
             return name, int(seen.get["rows"])
 
         if len(tables) == 1:
@@ -122,7 +128,8 @@ class TableStore:
         """Make each DataFrame the whole content of its table, all in one commit."""
         commit_id = self._new_id()
         counts = self._write(tables, commit_id)
-        self._commit("replace", sorted(tables), None, note, commit_id, counts=counts)
+        self._commit("replace", sorted(tables), None, note, commit_id, counts=counts,
+                     schemas={n: df.schema for n, df in tables.items()})
         return commit_id
 
     def append(self, tables: dict[str, DataFrame], batch_id: int, writer: str, note: str = "") -> str | None:
@@ -135,7 +142,8 @@ class TableStore:
             return None
         commit_id = self._new_id()
         counts = self._write(tables, commit_id)
-        self._commit("append", sorted(tables), batch_id, note, commit_id, writer=writer, counts=counts)
+        self._commit("append", sorted(tables), batch_id, note, commit_id, writer=writer, counts=counts,
+                     schemas={n: df.schema for n, df in tables.items()})
         return commit_id
 
     def create(self, schemas: dict[str, T.StructType], note: str = "create") -> str | None:
@@ -145,7 +153,7 @@ class TableStore:
             return None
         commit_id = self._new_id()
         self._commit("create", sorted(missing), None, note, commit_id,
-                     schemas={n: s.json() for n, s in missing.items()})
+                     schemas=missing)
         return commit_id
 
     def written_rows(self, name: str) -> int:
@@ -163,7 +171,7 @@ class TableStore:
         return total
 
     def link(self, name: str, location: str, note: str = "") -> str:
-        """Make existing Parquet data at ``location`` the whole content of table ``name``, without copying."""
+        """Make existing files at ``location``, of the store's format, the whole content of table ``name``."""
         commit_id = self._new_id()
         self._commit("replace", [name], None, note, commit_id, location=location)
         return commit_id
@@ -194,18 +202,18 @@ class TableStore:
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Current rows of table ``name`` (empty with ``schema`` when never written)."""
         paths = self.paths(name)
+        if schema is None:
+            schema = self._declared_schema(name)
         if not paths:
-            if schema is None:
-                schema = self._declared_schema(name)
             if schema is None:
                 raise KeyError(f"table {name} has never been written under {self.root}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+        return reader.format(self.file_format).options(**self.options).load(paths)
 
     def _declared_schema(self, name: str) -> T.StructType | None:
         for r in reversed(self._log()):
-            if r.kind == "create" and r.schemas and name in r.schemas:
+            if r.schemas and name in r.schemas:
                 return T.StructType.fromJson(json.loads(r.schemas[name]))
         return None
 

@@ -55,6 +55,17 @@ def test_publishing_twice_gives_the_same_warehouse(spark, small):
     assert {t: normalized(warehouse.read(t).collect()) for t in snap} == snap
 
 
+CSV = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\\N", "emptyValue": "",
+       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+@pytest.mark.parametrize("formats", [("orc", "json", None), ("parquet", "csv", CSV)], ids=["orc-json", "parquet-csv"])
+def test_published_values_do_not_depend_on_the_format(spark, odd, formats):
+    staging, warehouse, options = formats
+    got = jobs.publish_any_format(spark, odd, staging, warehouse, warehouse_options=options)
+    assert_same_rows(got, jobs.PUBLISH_ANY_FORMAT_SQL, odd)
+
+
 def test_backfill_does_not_depend_on_chunking_and_resumes(spark, small):
     lines = read_input(spark, small, "transaction_lines")
     root = tempfile.mkdtemp(prefix="bf-")
