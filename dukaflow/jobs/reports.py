@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dukaflow.jobs.sqlparts import INVOICE_KEY, latest_rows
+from dukaflow.jobs.sqlparts import INVOICE_KEY, KEYED_LINES, latest_rows
 from dukaflow.operators import reports, sequences, sketches
 from dukaflow.functions import invoice_key
 from dukaflow.session import work_root
@@ -41,6 +41,16 @@ def invoice_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequences.gaps(keys.checkpoint(), "k")
 
 
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery locations and credit limits of every customer over time."""
+    return reports.customer_history(_lines(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products sold on the same invoices, with their lift."""
+    return reports.products_bought_together(_lines(spark, tables_dir))
+
+
 def invoice_number_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice keys shared by several customers or by dates more than a day apart."""
     return reports.invoice_number_collisions(_lines(spark, tables_dir))
@@ -214,3 +224,29 @@ FROM (SELECT {_KEY} AS k, order_date FROM transaction_lines)
 WHERE k IS NOT NULL AND order_date IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT order_date) >= 2
 """
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY crm, order_date ORDER BY t_in DESC NULLS LAST, inv_key DESC NULLS LAST,
+         customer_name DESC NULLS LAST, credit_limit DESC NULLS LAST, location DESC NULLS LAST) AS rn
+  FROM {KEYED_LINES} WHERE crm IS NOT NULL AND order_date IS NOT NULL),
+days AS (
+  SELECT *, row_number() OVER w = 1 OR location IS DISTINCT FROM lag(location) OVER w
+         OR credit_limit IS DISTINCT FROM lag(credit_limit) OVER w AS starts
+  FROM ranked WHERE rn = 1 WINDOW w AS (PARTITION BY crm ORDER BY order_date))
+SELECT crm, order_date AS valid_from,
+       CAST(lead(order_date) OVER (PARTITION BY crm ORDER BY order_date) - 1 AS DATE) AS valid_to,
+       location, CAST(credit_limit AS DOUBLE) AS credit_limit
+FROM days WHERE starts
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH held AS (SELECT DISTINCT inv_key, product_code FROM {KEYED_LINES}
+              WHERE inv_key IS NOT NULL AND product_code IS NOT NULL),
+sold AS (SELECT product_code, count(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.product_code AS product_a, b.product_code AS product_b, count(*) AS invoices
+          FROM held a JOIN held b ON a.inv_key = b.inv_key AND a.product_code < b.product_code GROUP BY 1, 2)
+SELECT product_a, product_b, invoices,
+       CAST(invoices AS DOUBLE) * (SELECT count(DISTINCT inv_key) FROM held) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM pairs JOIN sold x ON x.product_code = product_a JOIN sold y ON y.product_code = product_b
+"""

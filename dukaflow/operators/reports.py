@@ -170,3 +170,35 @@ def invoice_amounts(lines: DataFrame) -> DataFrame:
     return (lines.select(invoice_key("invoice_number").alias("k"), "total_price")
             .filter(F.col("k").isNotNull()).groupBy("k")
             .agg(F.sum("total_price").alias("amount")).filter(F.col("amount").isNotNull()))
+
+
+def customer_history(lines: DataFrame) -> DataFrame:
+    """Every delivery location and credit limit that a customer had, with the dates between which it held.
+
+    A day counts with its latest line.  ``valid_to`` is null for what still holds.
+    """
+    dated = keyed_lines(lines).filter(F.col("order_date").isNotNull())
+    days = latest_per_key(dated, ("crm", "order_date"),
+                          ("order_time", "invoice_number", "customer_name", "credit_limit", "location"))
+    # A customer has at most one row per calendar day here.
+    in_time = Window.partitionBy("crm").orderBy("order_date")
+    held = F.struct("location", "credit_limit")
+    changes = days.withColumn("_before", F.lag(held).over(in_time)).filter(~F.col("_before").eqNullSafe(held))
+    return changes.select("crm", F.col("order_date").alias("valid_from"),
+                          F.date_sub(F.lead("order_date").over(in_time), 1).alias("valid_to"),
+                          "location", F.col("credit_limit").cast("double").alias("credit_limit"))
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Per two products that share an invoice: how many they share, and how far that exceeds chance (lift)."""
+    held = (lines.select(invoice_key("invoice_number").alias("invoice"), "product_code")
+            .filter(F.col("invoice").isNotNull() & F.col("product_code").isNotNull()).distinct())
+    a, b = (held.withColumnRenamed("product_code", f"product_{x}") for x in "ab")
+    pairs = (a.join(b, "invoice").filter("product_a < product_b").groupBy("product_a", "product_b")
+             .agg(_lines().alias("invoices")))
+    sold = held.groupBy("product_code").agg(_lines().alias("n"))
+    total = held.agg(F.count_distinct("invoice")).scalar()
+    for x in "ab":
+        pairs = pairs.join(sold.select(F.col("product_code").alias(f"product_{x}"), F.col("n").alias(f"_{x}")), f"product_{x}")
+    lift = F.col("invoices").cast("double") * total / (F.col("_a").cast("double") * F.col("_b"))
+    return pairs.select("product_a", "product_b", "invoices", lift.alias("lift"))

@@ -13,8 +13,8 @@ while it is being read fails half-way.  ``TableStore`` keeps every write:
   changes nothing, while writers that share a table never mistake each other's
   batches for their own.
 
-Readers resolve the log to a list of folders and read them with one scan.  Nothing is ever deleted; a long-lived table is compacted by replacing
-it with its merged content, after which older folders are no longer read.
+Readers resolve the log to a list of folders and read them with one scan.
+Nothing is ever deleted; a long-lived table is compacted by replacing it with its merged content, after which older folders are no longer read.
 The log is small (one row per commit) and is the only thing read on the
 driver.
 """

@@ -21,6 +21,8 @@ CASES = [
     (reports.customer_daily_amounts, reports.CUSTOMER_DAILY_AMOUNTS_SQL),
     (reports.sales_by_product, reports.SALES_BY_PRODUCT_SQL),
     (reports.customer_moves, reports.CUSTOMER_MOVES_SQL),
+    (reports.customer_history, reports.CUSTOMER_HISTORY_SQL),
+    (reports.products_bought_together, reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (reports.invoice_date_splits, reports.INVOICE_DATE_SPLITS_SQL),
     (reports.invoice_number_collisions, reports.INVOICE_NUMBER_COLLISIONS_SQL),
     (quality.validate_lines, quality.VALIDATE_LINES_SQL),
