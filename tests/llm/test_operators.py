@@ -163,6 +163,36 @@ def test_repeated_lines(spark):
                    5: (texts[5], 3, 0)}
 
 
+def test_repeated_long_lines(spark):
+    # Made-up lines.
+    long, half, other = (" ".join(f"{w}{i}" for i in range(n)) for w, n in (("long", 25), ("half", 12), ("other", 12)))
+    unspaced, encoded = "長" * 50, "x1" * 200
+    texts = [f"{long}\n{half}\n\n{other}\nshort", f"new\n{long}", long, f"{half}\n{other}\nnew", f"{half}\nnew\n{other}",
+             f"{long}\nshort\nnew", f"{unspaced}\n{encoded}", f"{encoded}\nnew\n{unspaced}", f"{long}\nshort"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("new", 1), 2: ("", 1), 3: ("new", 2), 4: (texts[4], 0), 5: ("short\nnew", 1),
+                   6: (texts[6], 0), 7: ("new", 2), 8: ("", 2)}
+
+
+def test_repeated_runs_against_all_runs(spark):
+    rng = random.Random(6)
+    pool = [" ".join([f"w{i}"] * rng.choice([1, 4, 9, 12, 25])) for i in range(25)]  # made-up lines
+    docs = [[rng.choice(pool) for _ in range(rng.randint(1, 9))] for _ in range(60)]
+    seen, want = set(), {}
+    for i, lines in enumerate(docs):
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, min(a + 3, len(lines)) + 1):
+                if b - a == 3 or sum(len(x.split()) for x in lines[a:b]) >= 20:
+                    if tuple(lines[a:b]) in seen:
+                        gone |= set(range(a, b))
+                    seen.add(tuple(lines[a:b]))
+        want[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    table = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(docs)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()} == want
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((900, 16))
