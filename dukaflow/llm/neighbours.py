@@ -1,23 +1,27 @@
 """Nearest vectors by inner product, found by counting collisions of projections.
 
-Rows are dealt into blocks.  A block keeps one sorted array per projection.  For
+Rows are dealt into blocks by ranges of vector length.  A range keeps one sorted array per projection.  For
 a query, a window around its own projection opens in every array; vectors inside
 collide with it there.  All windows widen step by step, as if the vectors were
 hashed anew with wider buckets, until enough vectors collide in most arrays.
 Those are verified with their exact inner products, and each query keeps the
-best of all blocks.
+best of all ranges and blocks.
 
-Vectors are scaled by the longest of their block and given one more component
+Vectors are scaled by the longest of their range and given one more component
 that makes them all equally long, so the largest inner product is the smallest
-distance.  Projections are the axes of random rotations, which tell vectors apart
+distance.  Among much longer vectors that component would outweigh all others and
+hide who is near, so no vector of a range is over ``LENGTHEN`` times as long as
+another.  Projections are the axes of random rotations, which tell vectors apart
 better than independent directions do.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dukaflow.llm.common import stored
@@ -25,6 +29,7 @@ from dukaflow.llm.common import stored
 NEIGHBOURS = 20
 BLOCK_ROWS = 8192
 QUERY_ROWS = 512
+LENGTHEN = 1.1
 PROJECTIONS = 64
 #: Share of the arrays in which a vector has to collide, and share of a block that is verified at least.
 COLLISIONS = 0.87
@@ -83,11 +88,31 @@ def _candidates(order: np.ndarray, sorted_to: np.ndarray, centres: np.ndarray, e
 
 
 def _search(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best rows of a block for each query: query_id, vec_id, score."""
+    """The ``k`` best rows of each range of a block for each query: query_id, vec_id, score."""
+    ranges = block["range"].to_numpy()
+    return pa.concat_tables([_search_range(block.filter(pa.array(ranges == one)), queries, k) for one in np.unique(ranges)]
+                            or [_search_range(block, queries, k)])
+
+
+def _search_range(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best rows for each query among vectors of similar length."""
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
     if not block.num_rows or not queries.num_rows:
         return schema.empty_table()
     vectors, ids, asked = _vectors(block), block["id"].to_numpy(), _vectors(queries)
+    most = 3 * k + int(VERIFIED * len(ids))
+    candidates = [np.arange(len(ids))] * len(asked) if most >= len(ids) else _colliding(vectors, asked, most)
+    out = []
+    for query, vector, found in zip(queries["id"].to_pylist(), asked, candidates):
+        found = found[ids[found] != query]
+        scores = (vectors[found] * vector).sum(1)
+        best = np.lexsort((ids[found], -scores))[:k]
+        out.append((np.full(len(best), query), ids[found][best], scores[best]))
+    return pa.Table.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], schema=schema)
+
+
+def _colliding(vectors: np.ndarray, asked: np.ndarray, most: int) -> list[np.ndarray]:
+    """For each of ``asked``, at least ``most`` rows of ``vectors`` that collide with it."""
     lengths = np.sqrt((vectors ** 2).sum(1))
     longest = lengths.max()
     extra = np.sqrt(np.maximum(0, 1 - (lengths / longest) ** 2))
@@ -96,14 +121,21 @@ def _search(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     order = np.argsort(projected, axis=1)
     sorted_to = np.take_along_axis(projected, order, axis=1)
     centres = np.column_stack([asked / np.sqrt((asked ** 2).sum(1))[:, None], np.zeros(len(asked))]) @ axes
-    enough, most = int(COLLISIONS * axes.shape[1]), 3 * k + int(VERIFIED * len(ids))
-    out = []
-    for query, vector, found in zip(queries["id"].to_pylist(), asked, _candidates(order, sorted_to, centres, enough, most)):
-        found = found[ids[found] != query]
-        scores = (vectors[found] * vector).sum(1)
-        best = np.lexsort((ids[found], -scores))[:k]
-        out.append((np.full(len(best), query), ids[found][best], scores[best]))
-    return pa.Table.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], schema=schema)
+    return _candidates(order, sorted_to, centres, int(COLLISIONS * axes.shape[1]), most)
+
+
+def _blocks(ranges: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """(range, first block, number of blocks) for each (range, rows): small ranges share a block, large ones take several."""
+    out, last, room = [], -1, 0
+    for one, rows in sorted(ranges):
+        if rows <= room:
+            out.append((one, last, 1))
+            room -= rows
+        else:
+            n = -(-rows // BLOCK_ROWS)
+            out.append((one, last + 1, n))
+            last, room = last + n, BLOCK_ROWS - rows if n == 1 else 0
+    return out
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col: str = "vec_id",
@@ -124,17 +156,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col:
 
     base = usable(vectors)
     found = base.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dimension, rows = (found["n"], found["count"]) if found else (0, 0)
+    dimension = found["n"] if found else 0
     right = F.size("vector") == dimension
     base, asked = base.filter(right), usable(queries).filter(right)
-    blocks, parts = -(-rows // BLOCK_ROWS) or 1, -(-asked.count() // QUERY_ROWS) or 1
-
-    def dealt(df: DataFrame, own: str, n: int, other: str, copies: int) -> DataFrame:
-        return (df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n)))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda n, x: n + x.cast("double") * x.cast("double")))
+    # Half a step on, so that vectors of length 1 stay together whatever their rounding.
+    base = base.withColumn("range", F.coalesce(F.floor(F.log(length) / math.log(LENGTHEN) + 0.5), F.lit(0)))
+    places = _blocks([tuple(r) for r in base.groupBy("range").count().collect()])
+    blocks, parts = max([first + n for _, first, n in places], default=1), -(-asked.count() // QUERY_ROWS) or 1
+    placed = vectors.sparkSession.createDataFrame(places, "range long, first long, n long")
+    base = base.join(F.broadcast(placed), "range")
+
+    def dealt(df: DataFrame, own: str, place: Column, other: str, copies: int) -> DataFrame:
+        return (df.withColumn(own, place)
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long")))))
 
-    pairs = (dealt(base, "block", blocks, "part", parts).groupBy("block", "part")
-             .cogroup(dealt(asked, "part", parts, "block", blocks).groupBy("block", "part")))
+    pairs = (dealt(base, "block", F.col("first") + F.pmod(F.xxhash64("id"), "n"), "part", parts).groupBy("block", "part")
+             .cogroup(dealt(asked, "part", F.pmod(F.xxhash64("id"), F.lit(parts)), "block", blocks).groupBy("block", "part")))
     best = pairs.applyInArrow(lambda block, part: _search(block, part, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (stored(best, "neighbours").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -212,6 +212,27 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 450
 
 
+@pytest.mark.parametrize("spread", ["one outlier", "log-normal"])
+def test_neighbours_of_unequal_lengths(spark, spread, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 1500)
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((40, 32))[rng.integers(0, 40, 2000)] + rng.standard_normal((2000, 32)) * 0.7
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    if spread == "one outlier":
+        vectors[7] *= 5
+    else:
+        vectors *= np.exp(rng.standard_normal(2000) * 0.5)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.filter("vec_id % 20 = 0"), 20).toPandas()
+    hits = 0
+    for query, found in got.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert len(found) == 20 and np.allclose(found.score, scores[found.vec_id])
+        hits += np.isin(np.argsort(-scores)[:20], found.vec_id).sum()
+    assert hits >= 0.9 * 2000
+
+
 def test_language_of_held_out_texts(spark, medium):
     got = language.document_languages(spark, medium).join(
         spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang"), "doc_id").filter("held_out")
