@@ -10,6 +10,8 @@ from dukaflow.session import new_run_dir
 # Spark then deletes a query's shuffle files as soon as the query ends.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+ROW_KEY = "_row_key"
+
 # White space is these ASCII characters only; a word is a run of anything else.
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
@@ -38,6 +40,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keyed(df: DataFrame, job: str) -> DataFrame:
+    """``df``, stored with a unique number ``ROW_KEY`` for every row, which tells rows apart when ids do not."""
+    return stored(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), job)
+
+
 def word_count(text: Column) -> Column:
     """Number of words; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

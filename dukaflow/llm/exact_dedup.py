@@ -15,10 +15,12 @@ text's SHA-256.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dukaflow.llm.common import SPACE, read_documents, stored
+from dukaflow.llm.common import ROW_KEY, SPACE, keyed, read_documents, stored
 
 SALTS = 16
 
@@ -29,31 +31,37 @@ def normalized_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), f"[{SPACE}]{{2,}}|[\\x09-\\x0D]", " ")
 
 
-def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS) -> DataFrame:
+def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS,
+                carried: Sequence[str] = ()) -> DataFrame:
     """One row per document: the copy that stays and how many copies there are.
 
     Columns: ``id_col``, keep_id (the smallest id among equal texts), group_size,
     kept, text_sha256.  Null texts equal empty ones.  Null ids never win over
     others; a group whose ids are all null keeps them.  Rows that repeat both id
-    and text are counted each, and are kept or dropped together.  Other columns
-    of ``docs`` are not read.
+    and text are counted each, and are kept or dropped together.  Columns
+    named in ``carried`` come along; others of ``docs`` are not read.
     """
-    texts = docs.select(F.col(id_col).alias("id"), normalized_text(F.col(text_col)).alias("content"))
+    texts = docs.select(F.col(id_col).alias("id"), normalized_text(F.col(text_col)).alias("content"), *carried)
     texts = texts.withColumn("digest", F.sha2("content", 256))
     by_salt = (texts.withColumn("salt", F.spark_partition_id() % salts)
                .groupBy("digest", "salt", "content").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("n")))
     winners = (by_salt.groupBy("digest", "content").agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("n"))
                .select("digest", "keep_id", "n"))
-    return (texts.select("id", "digest").join(winners, "digest")
+    return (texts.select("id", "digest", *carried).join(winners, "digest")
             .select(F.col("id").alias(id_col), "keep_id", F.col("n").alias("group_size"),
-                    F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")))
+                    F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"), *carried))
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns.  Ids identify documents here."""
+    """One document of those with equal texts, that with the smallest id, with all its columns.
+
+    Ids may be null or repeated: of rows that share the smallest id, one stays.
+    """
+    rows = keyed(docs, "copies-rows")
     # Stored, so that the shuffled texts are gone before the documents are shuffled once more.
-    stays = stored(copy_groups(docs, id_col, text_col).filter("kept").select(F.col(id_col).alias("_stays")), "stays")
-    return docs.join(stays, docs[id_col].eqNullSafe(stays["_stays"]), "left_semi")
+    stays = stored(copy_groups(rows, id_col, text_col, carried=[ROW_KEY]).filter("kept")
+                   .groupBy("text_sha256").agg(F.min(ROW_KEY).alias(ROW_KEY)).select(ROW_KEY), "stays")
+    return rows.join(stays, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

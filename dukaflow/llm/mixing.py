@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dukaflow.llm.common import read_documents, stored, unit_draw, word_count
+from dukaflow.llm.common import ROW_KEY, keyed, read_documents, stored, unit_draw, word_count
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
@@ -99,17 +99,22 @@ def _settle_groups(undecided: DataFrame, seed: int) -> DataFrame:
 
 
 def copies(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most: int = MOST_COPIES, seed: int = 17,
-           id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+           id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+           key_col: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     Columns: ``id_col``, size (words), source_size, target (words its source
     should give), copies (0 to ``most``).  Reruns agree: draws depend on the
     seed, the ids and the sizes.  Documents without words are never taken; null
     sources form one source, the last.  Ids identify documents; repeated ids are
-    drawn one by one.
+    drawn one by one, and ``key_col``, a unique number that comes along, tells
+    them apart.
     """
-    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size")), "mix-sizes")
+    key = F.col(key_col) if key_col else F.lit(None).cast("long")
+    # Without an id the text decides, so that such documents spread over the groups too.
+    unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(F.col(text_col)))
+    sizes = stored(docs.select(F.struct(F.col(id_col).alias("doc"), unnamed.alias("text"), key.alias("key")).alias("id"),
+                               F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "mix-sizes")
     sources = stored(source_targets(sizes, weights, most).withColumn(
         "ratio", F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most))))
         .otherwise(0.0)), "mix-sources")
@@ -118,8 +123,9 @@ def copies(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most: int = MOST_C
                          sizes["source"].eqNullSafe(F.col("_source"))).drop("_source"))
     chance = F.col("ratio") - F.floor("ratio")
     level = (placed.filter((F.col("size") > 0) & (chance > 0))
-             .select("source_no", "id", "size", chance.alias("chance"), unit_draw(F.lit(seed), "id", "size").alias("draw"),
-                     F.floor(unit_draw(F.lit(seed + 1), "id", "size") * F.ceil(F.col("documents") / FAN_IN)).alias("node")))
+             .select("source_no", "id", "size", chance.alias("chance"),
+                     unit_draw(F.lit(seed), "id.doc", "id.text", "size").alias("draw"),
+                     F.floor(unit_draw(F.lit(seed + 1), "id.doc", "id.text", "size") * F.ceil(F.col("documents") / FAN_IN)).alias("node")))
     most_docs = sources.agg(F.max("documents")).first()[0] or 0
     settled = []
     groups = -(-most_docs // FAN_IN)
@@ -138,15 +144,16 @@ def copies(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most: int = MOST_C
     drawn = whole.unionByName(extra.select("source_no", "id", "size", "chance"))
     taken = F.when(F.col("size") > 0, F.floor("ratio") + F.round("chance")).otherwise(0).cast("int")
     return (drawn.join(sources.select("source_no", "source_size", "target", "ratio"), "source_no")
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", taken.alias("copies")))
+            .select(F.col("id.doc").alias(id_col), "size", "source_size", "target", taken.alias("copies"),
+                    *([F.col("id.key").alias(key_col)] if key_col else [])))
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with all its columns."""
-    taken = (copies(docs, id_col=id_col, **options).filter("copies > 0")
-             .select(F.col(id_col).alias("_taken_id"), F.array_repeat(F.lit(0), F.col("copies")).alias("_taken")))
-    return (docs.join(taken, docs[id_col].eqNullSafe(taken["_taken_id"]))
-            .select(*[docs[c] for c in docs.columns], F.explode("_taken").alias("_copy")).drop("_copy"))
+    """The mix itself: each document as often as it is taken, with all its columns.  Ids may be null or repeated."""
+    rows = keyed(docs, "mix-rows")
+    taken = (copies(rows, id_col=id_col, key_col=ROW_KEY, **options).filter("copies > 0")
+             .select(ROW_KEY, F.array_repeat(F.lit(0), F.col("copies")).alias("_taken")))
+    return rows.join(taken, ROW_KEY).select(*docs.columns, F.explode("_taken").alias("_copy")).drop("_copy")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

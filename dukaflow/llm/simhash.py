@@ -13,7 +13,7 @@ all, and no pair is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukaflow.llm import buckets
-from dukaflow.llm.common import read_documents, stored
+from dukaflow.llm.common import ROW_KEY, keyed, read_documents, stored
 from dukaflow.llm.components import components, spanning_links
 from dukaflow.llm.hashing import text_bytes
 
@@ -59,15 +59,19 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
     return int(np.packbits(counts * 2 > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """id and print of every document; null texts have no words."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text",
+                 carried: Sequence[str] = ()) -> DataFrame:
+    """id, the columns ``carried`` and print of every document; null texts have no words."""
+    names = ["id", *carried]
+    types = [docs.schema[c].dataType.simpleString() for c in (id_col, *carried)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(t.tobytes(), shingle) for t in text_bytes(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(prints, pa.int64())], ["id", "print"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(prints, pa.int64())], [*names, "print"])
 
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, print long"))
+    return (docs.select(F.col(id_col).alias("id"), *carried, F.col(text_col).alias("text"))
+            .mapInArrow(run, ", ".join([*(f"{c} {t}" for c, t in zip(names, types)), "print long"])))
 
 
 def _masks(radius: int) -> list[tuple[int, np.ndarray]]:
@@ -132,6 +136,17 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return buckets.solved(prints.mapInArrow(vary, buckets.schema(2)), [np.uint64, np.uint64], verify, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int, id_col: str, text_col: str, carried: Sequence[str] = ()) -> DataFrame:
+    """id, ``carried``, print, root (one print of the group, which names it) and component_id of every document."""
+    prints = stored(fingerprints(docs, shingle, id_col, text_col, carried), "simhash-prints")
+    distinct = stored(prints.groupBy("print").agg(F.min("id").alias("least")), "simhash-distinct")
+    roots = components(near_links(distinct.select("print"), radius))
+    rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    names = stored(rooted.join(named, "root").select("print", "root", "component_id"), "simhash-names")
+    return prints.join(names, "print")
+
+
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, fingerprint (16 hex digits) and component_id.
@@ -141,21 +156,20 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, i
     Null ids never name a component unless it has no other.  Other columns are
     not read.
     """
-    prints = stored(fingerprints(docs, shingle, id_col, text_col), "simhash-prints")
-    distinct = stored(prints.groupBy("print").agg(F.min("id").alias("least")), "simhash-distinct")
-    roots = components(near_links(distinct.select("print"), radius))
-    rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    names = stored(rooted.join(named, "root").select("print", "component_id"), "simhash-names")
-    return (prints.join(names, "print")
+    return (_grouped(docs, shingle, radius, id_col, text_col)
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
-def without_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """One document of each group, that with the smallest id, with all its columns."""
-    stays = (near_copies(docs, id_col=id_col, **options).filter(F.col(id_col).eqNullSafe(F.col("component_id")))
-             .select(F.col(id_col).alias("_stays")))
-    return docs.join(stays, docs[id_col].eqNullSafe(stays["_stays"]), "left_semi")
+def without_near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, id_col: str = "doc_id",
+                        text_col: str = "text") -> DataFrame:
+    """One document of each group, that with the smallest id, with all its columns.
+
+    Ids may be null or repeated: of rows that share the smallest id, one stays.
+    """
+    rows = keyed(docs, "near-copies-rows")
+    stays = (_grouped(rows, shingle, radius, id_col, text_col, [ROW_KEY]).filter(F.col("id").eqNullSafe(F.col("component_id")))
+             .groupBy("root").agg(F.min(ROW_KEY).alias(ROW_KEY)).select(ROW_KEY))
+    return rows.join(stays, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

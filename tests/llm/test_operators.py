@@ -266,3 +266,15 @@ def test_null_columns_and_repeated_rows(spark):
     for operator in (exact_dedup.copy_groups, substring_dedup.without_repeats, packing.pack, sharding.byte_shards,
                      simhash.near_copies, line_dedup.without_repeated_lines, mixing.copies):
         assert operator(docs).count() == 4, operator
+
+
+def test_rows_without_unique_ids(spark):
+    # Made-up texts: "a b c d e f" and "u v w x y z" stand three times each, under null and repeated ids.
+    texts = [(None, "a b c d e f")] * 3 + [(7, "u v w x y z")] * 3 + [(None, "g h i j k l m"), (7, "n o p q r s t")]
+    docs = spark.createDataFrame([(i, t, None, "s", None, None, None) for i, t in texts], SCHEMA)
+    for operator in (exact_dedup.without_copies, simhash.without_near_copies):
+        kept = operator(docs)
+        assert kept.columns == docs.columns
+        assert sorted(r.text for r in kept.collect()) == sorted({t for _, t in texts}), operator
+    # A single source keeps its size, so each row is taken once.
+    assert sorted(r.text for r in mixing.mixed(docs).collect()) == sorted(t for _, t in texts)
