@@ -38,6 +38,9 @@ END = 255
 HASH_BITS = 32
 # Keys that a task remembers; it forgets them all when there are more.
 REMEMBERED = 1 << 21
+# Segments that are shuffled to one place, and that share a suffix array.
+SEGMENTS_PER_BUCKET = 1 << 18
+SEGMENTS_AT_ONCE = 1 << 15
 _PLACE_BITS = 23
 _STEP = 0x5851F42D4C957F2D
 _rng = np.random.default_rng(50)
@@ -269,8 +272,21 @@ def _repeated(bucket_docs: np.ndarray, starts: np.ndarray, contents: np.ndarray,
     return segment[opens], _covered(starts[segment[opens]] + inside[opens], starts[segment[opens]] + inside[closes] + length)
 
 
-def _spans(docs: DataFrame, length: int, bits: int) -> DataFrame:
-    """Spans of each document that repeat an earlier one: id (its key), spans.  ``docs`` has key, id, text and anchors."""
+def _by_anchor(share: np.ndarray) -> Iterator[np.ndarray]:
+    """Segments in groups of about ``SEGMENTS_AT_ONCE`` or one share of the anchors; all with one anchor stay together."""
+    order, first = buckets.runs(share)
+    start = 0
+    for stop in [*first[1:].tolist(), len(order)]:
+        if stop - start >= SEGMENTS_AT_ONCE or stop == len(order):
+            yield order[start:stop]
+            start = stop
+
+
+def _spans(docs: DataFrame, length: int, anchor_bits: int, bits: int) -> DataFrame:
+    """Spans of each document that repeat an earlier one: id (its key), spans.
+
+    ``docs`` has key, id, text and anchors, which are hashes cut by ``anchor_bits``; 2**bits buckets take the segments.
+    """
     width = -(-(2 * length - length // 2 + 1) // 8) * 8
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,7 +296,7 @@ def _spans(docs: DataFrame, length: int, bits: int) -> DataFrame:
             ends, anchors = batch["anchors"].offsets.to_numpy(), batch["anchors"].values.to_numpy()
             for data, text, place, cuts in _pieces(list(text_bytes(batch["text"])), length):
                 part, start, stop, hashes = _segments(data, cuts, length)
-                numbers = _number(hashes, bits)
+                numbers = _number(hashes, anchor_bits)
                 near = np.flatnonzero(np.isin(numbers, anchors[ends[text[0]]:ends[text[-1] + 1]]))
                 for k in range(0, len(near), 1 << 15):
                     some = near[k:k + (1 << 15)]
@@ -297,19 +313,25 @@ def _spans(docs: DataFrame, length: int, bits: int) -> DataFrame:
                     # Of equal segments in this task, all but those of the smallest document are settled.
                     later = np.empty(len(some), bool)
                     later[order] = ids[row[order]] > np.repeat(least, np.diff(np.r_[first, len(order)]))
-                    bucket, on = numbers[some] >> HASH_BITS, ~later
-                    yield buckets.sent(bucket[on], ids[row[on]], keys[row[on]], at[on], own[on].view(f"V{width}").ravel())
-                    yield buckets.sent(-1 - bucket[later], ids[row[later]], keys[row[later]], at[later],
+                    number, on = (hashes[some] >> np.uint64(56 - bits)).astype(np.int64), ~later
+                    bucket, share = number >> 8, number.astype(np.uint8)
+                    yield buckets.sent(bucket[on], ids[row[on]], keys[row[on]], at[on], share[on], own[on].view(f"V{width}").ravel())
+                    yield buckets.sent(-1 - bucket[later], ids[row[later]], keys[row[later]], at[later], share[later],
                                        (stop - start)[some][later].astype(np.uint8 if width < 256 else np.uint32))
 
-    def meet(bucket: int, doc: np.ndarray, key: np.ndarray, start: np.ndarray, contents: np.ndarray) -> pa.Table:
+    def meet(bucket: int, doc: np.ndarray, key: np.ndarray, start: np.ndarray, share: np.ndarray,
+             contents: np.ndarray) -> pa.Table:
         if bucket < 0:
             size = contents if width < 256 else contents.view(np.uint32)
             return buckets.answered(key, _covered(start, start + size.astype(np.int64)), bits)
-        segment, spans = _repeated(doc, start.astype(np.int64), contents.reshape(-1, width), length)
-        return buckets.answered(key[segment], spans, bits)
-
-    met = buckets.solved(docs.mapInArrow(send, buckets.schema(4)), [np.int64, np.int64, np.uint32, np.uint8], meet, buckets.schema(2))
+        found, contents = [], contents.reshape(-1, width)
+        for some in _by_anchor(share):
+            segment, spans = _repeated(doc[some], start[some].astype(np.int64), contents[some], length)
+            found.append((key[some[segment]], spans))
+        return buckets.answered(*map(np.concatenate, zip(*found)), bits)
+
+    met = buckets.solved(docs.mapInArrow(send, buckets.schema(5)), [np.int64, np.int64, np.uint32, np.uint8, np.uint8], meet,
+                         buckets.schema(2))
     return buckets.by_document(met, np.int64, "spans", "long")
 
 
@@ -330,7 +352,9 @@ def without_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str =
     bits = buckets.bucket_bits(size // (length // 4))
     known = rows.filter(F.col("id").isNotNull() & (F.octet_length("text") >= length))
     anchors = stored(_shared_anchors(known.select("key", "text"), length, bits), "suffix-anchors")
-    spans = stored(_spans(known.join(anchors.withColumnRenamed("id", "key"), "key"), length, bits), "suffix-spans")
+    segments = anchors.agg(F.sum(F.size("anchors"))).first()[0] or 0
+    segment_bits = buckets.bucket_bits(segments * buckets.RECORDS_PER_BUCKET // SEGMENTS_PER_BUCKET)
+    spans = stored(_spans(known.join(anchors.withColumnRenamed("id", "key"), "key"), length, bits, segment_bits), "suffix-spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
