@@ -17,6 +17,8 @@ _rng = np.random.default_rng(20240229)
 # Random odd multipliers per byte value and per place in a word.
 _BYTE = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _rng.integers(0, 1 << 63, 1 << 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Of longer words, every further stretch of as many bytes has a factor of its own.
+_STRETCH = np.r_[np.uint64(1), _rng.integers(0, 1 << 63, (1 << 15) - 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)]
 
 
 def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
@@ -92,7 +94,10 @@ def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     first = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
     data = text[place + np.repeat(starts, lengths)]
-    h = np.add.reduceat(_BYTE[data] * _PLACE[place & 0xFFFF], first) + lengths.astype(np.uint64)
+    factor = _PLACE[place & 0xFFFF]
+    if lengths.max() > len(_PLACE):
+        factor *= _STRETCH[place >> 16]
+    h = np.add.reduceat(_BYTE[data] * factor, first) + lengths.astype(np.uint64)
     return (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dukaflow.llm import (buckets, exact_dedup, language, line_dedup, mixing, neighbours, packing, quality, sharding,
-                          simhash, substring_dedup)
+                          simhash, substring_dedup, tokens)
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, id string, n long"
 
@@ -278,3 +278,17 @@ def test_rows_without_unique_ids(spark):
         assert sorted(r.text for r in kept.collect()) == sorted({t for _, t in texts}), operator
     # A single source keeps its size, so each row is taken once.
     assert sorted(r.text for r in mixing.mixed(docs).collect()) == sorted(t for _, t in texts)
+
+
+def test_long_words_with_swapped_parts(spark):
+    # Encoded files look like this: words far longer than any other.
+    a, b = "a" * 65536, "b" * 65536
+    other = " ".join(f"w{k}" for k in range(12))
+    texts = [a + b, b + a, f"{a + b} {other}", f"{b + a} {other}"]
+    plain = Tokenizer.from_file(packing.default_tokenizer())
+    encoder = tokens.BatchTokenizer(packing.default_tokenizer())
+    for t in texts:
+        got = encoder.ids([np.frombuffer(t.encode(), np.uint8)])[0]
+        assert got.tolist() == plain.encode(t, add_special_tokens=False).ids
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.n_removed for r in substring_dedup.without_repeats(docs).collect()} == {0}
