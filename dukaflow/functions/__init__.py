@@ -90,14 +90,19 @@ def calendar_year(d: ColumnOrName) -> Column:
     return F.year(_col(d))
 
 
+def exact_product(quantity: ColumnOrName, unit: ColumnOrName) -> Column:
+    """Quantity times a unit price or weight at full width, which no pair of values exceeds."""
+    return _col(quantity).cast("decimal(10,0)") * _col(unit)
+
+
 def line_amount(quantity: ColumnOrName, price: ColumnOrName) -> Column:
-    """Quantity times unit price, exact, as decimal(18,2)."""
-    return (_col(quantity).cast("decimal(10,0)") * _col(price)).cast(MONEY)
+    """Quantity times unit price, exact, as decimal(18,2); null when it does not fit."""
+    return exact_product(quantity, price).try_cast(MONEY)
 
 
 def line_weight(quantity: ColumnOrName, weight: ColumnOrName) -> Column:
-    """Quantity times unit weight, exact, as decimal(18,3)."""
-    return (_col(quantity).cast("decimal(10,0)") * _col(weight)).cast(WEIGHT)
+    """Quantity times unit weight, exact, as decimal(18,3); null when it does not fit."""
+    return exact_product(quantity, weight).try_cast(WEIGHT)
 
 
 def local_wall_clock_micros(instant: ColumnOrName, zone: str = SHOP_TIME_ZONE) -> Column:
@@ -128,6 +133,11 @@ def normalized_crm(crm: ColumnOrName) -> Column:
 def is_json_object(text: ColumnOrName) -> Column:
     """True when the text is one JSON object and nothing else (no array, scalar, broken or further text)."""
     text = _col(text)
-    # As the first of two array elements: a reader of the object alone would not notice text after it.
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
+
+    def elements(after: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(after)))
+
+    # A reader of the object alone would not notice text after it.  Text that closes an array itself gives the same
+    # number whatever follows, so it fails one of the two.
+    alone = (elements("]") == 1) & (elements(",0]") == 2)
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))

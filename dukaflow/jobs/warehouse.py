@@ -208,22 +208,25 @@ s AS (SELECT inv_key AS invoice_number, order_date, product_code, sum(total_pric
 i AS (SELECT inv_key AS invoice_number, order_date, crm, sum(total_price) AS amt FROM k GROUP BY 1, 2, 3),
 l AS (SELECT inv_key AS invoice_number, crm, location, sum(total_weight) AS wt FROM k GROUP BY 1, 2, 3),
 u AS (SELECT product_code, order_date, sum(quantity) AS q FROM k GROUP BY 1, 2),
-sa AS (SELECT invoice_number, order_date, sum(amt) AS a FROM s GROUP BY 1, 2),
-ia AS (SELECT invoice_number, order_date, sum(amt) AS a FROM i GROUP BY 1, 2),
-sw AS (SELECT invoice_number, sum(wt) AS w FROM s GROUP BY 1),
-lw AS (SELECT invoice_number, sum(wt) AS w FROM l GROUP BY 1),
-uq AS (SELECT product_code, order_date, sum(q) AS q FROM u GROUP BY 1, 2),
-kq AS (SELECT product_code, order_date, sum(quantity) AS q FROM k GROUP BY 1, 2)
+sa AS (SELECT 1 AS one, invoice_number, order_date, sum(amt) AS a FROM s GROUP BY 2, 3),
+ia AS (SELECT 1 AS one, invoice_number, order_date, sum(amt) AS a FROM i GROUP BY 2, 3),
+sw AS (SELECT 1 AS one, invoice_number, sum(wt) AS w FROM s GROUP BY 2),
+lw AS (SELECT 1 AS one, invoice_number, sum(wt) AS w FROM l GROUP BY 2),
+uq AS (SELECT 1 AS one, product_code, order_date, sum(q) AS q FROM u GROUP BY 2, 3),
+kq AS (SELECT 1 AS one, product_code, order_date, sum(quantity) AS q FROM k GROUP BY 2, 3)
 SELECT 'amount sales vs invoices' AS check_name, CAST(count(*) AS BIGINT) AS violations
-FROM sa FULL JOIN ia ON sa.invoice_number = ia.invoice_number AND sa.order_date = ia.order_date
-WHERE sa.a IS DISTINCT FROM ia.a
+FROM sa FULL JOIN ia ON sa.invoice_number IS NOT DISTINCT FROM ia.invoice_number
+                    AND sa.order_date IS NOT DISTINCT FROM ia.order_date
+WHERE sa.one IS NULL OR ia.one IS NULL OR sa.a IS DISTINCT FROM ia.a
 UNION ALL
 SELECT 'weight sales vs logistics', CAST(count(*) AS BIGINT)
-FROM sw FULL JOIN lw ON sw.invoice_number = lw.invoice_number WHERE sw.w IS DISTINCT FROM lw.w
+FROM sw FULL JOIN lw ON sw.invoice_number IS NOT DISTINCT FROM lw.invoice_number
+WHERE sw.one IS NULL OR lw.one IS NULL OR sw.w IS DISTINCT FROM lw.w
 UNION ALL
 SELECT 'units vs lines', CAST(count(*) AS BIGINT)
-FROM uq FULL JOIN kq ON uq.product_code = kq.product_code AND uq.order_date = kq.order_date
-WHERE uq.q IS DISTINCT FROM kq.q
+FROM uq FULL JOIN kq ON uq.product_code IS NOT DISTINCT FROM kq.product_code
+                    AND uq.order_date IS NOT DISTINCT FROM kq.order_date
+WHERE uq.one IS NULL OR kq.one IS NULL OR uq.q IS DISTINCT FROM kq.q
 UNION ALL
 SELECT 'fact without product', CAST(count(*) AS BIGINT) FROM s
 WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.product_code = s.product_code)

@@ -106,7 +106,9 @@ def decode_json(text: Column, schema: T.StructType) -> Column:
     Spark's own reader turns numbers into text and quoted numbers into numbers,
     so fields are read without a type first and kept only if theirs fits.
     """
-    return _typed(F.from_json(text, _untyped(schema), {"mode": "PERMISSIVE"}), schema)
+    parsed = F.from_json(text, _untyped(schema), {"mode": "PERMISSIVE"})
+    # As the element of an array the parsed value has a name, so that it is parsed once and not once per field.
+    return F.transform(F.array(parsed), lambda value: _typed(value, schema))[0]
 
 
 def flatten_record(df: DataFrame, record: str = "record") -> DataFrame:
@@ -189,10 +191,10 @@ def decode_messages(messages: DataFrame, topic: str = TRANSACTIONS_TOPIC) -> tup
 
 def decode_date_time(messages: DataFrame, topic: str = TRANSACTIONS_TOPIC) -> DataFrame:
     """Decoded ``order_date`` and 'HH:mm:ss' ``order_time`` of every JSON-object message."""
-    text = F.col("value").cast("string")
-    rec = decode_json(text, T.StructType([T.StructField("order_date", T.IntegerType()),
-                                          T.StructField("order_time", T.LongType())]))
+    text, rec = F.col("value").cast("string"), F.col("_rec")
+    times = T.StructType([T.StructField("order_date", T.IntegerType()), T.StructField("order_time", T.LongType())])
     return (messages.filter((F.col("topic") == F.lit(topic)) & is_json_object(text))
+            .select("partition", "offset", decode_json(text, times).alias("_rec"))
             .select("partition", "offset",
                     decode_date(rec["order_date"]).alias("order_date"),
                     decode_time(rec["order_time"]).alias("order_time")))
@@ -216,11 +218,14 @@ def parse_envelopes(envelopes: DataFrame, keep: tuple[str, ...] = ("topic", "par
     image that is not a JSON object then reads as null.
     """
     text = F.col("value").cast("string")
-    env = decode_json(text, envelope_schema(image))
+    env = F.col("_env")
     return envelopes.select(
         *keep,
         F.col("value").isNull().alias("tombstone"),
         is_json_object(text).alias("is_object"),
+        decode_json(text, envelope_schema(image)).alias("_env"),
+    ).select(
+        *keep, "tombstone", "is_object",
         env["op"].alias("op"),
         env["before"].alias("before"),
         env["after"].alias("after"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dukaflow.functions import MICROS_PER_DAY, invoice_key, line_amount, line_weight
+from dukaflow.functions import MICROS_PER_DAY, exact_product, invoice_key
 from dukaflow.operators.changes import LINE_COLUMNS
 from dukaflow.operators.star import keyed_lines
 
@@ -24,7 +24,7 @@ def _rule_tests() -> list[Column]:
         t.isNull() | (t < 0) | (t >= MICROS_PER_DAY),
         F.col("product_code").isNull(),
         q.isNull() | (q < 1),
-        q.isNotNull() & p.isNotNull() & tp.isNotNull() & (tp != line_amount(q, p)),
+        q.isNotNull() & p.isNotNull() & tp.isNotNull() & (tp != exact_product(q, p)),
     ]
 
 
@@ -66,8 +66,8 @@ def price_mismatches(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     bad = (differs(F.col("price"), F.col("catalog_price"))
            | differs(F.col("weight"), F.col("catalog_weight"))
-           | differs(F.col("total_price"), line_amount("quantity", "price"))
-           | differs(F.col("total_weight"), line_weight("quantity", "weight")))
+           | differs(F.col("total_price"), exact_product("quantity", "price"))
+           | differs(F.col("total_weight"), exact_product("quantity", "weight")))
     return joined.filter(bad).select("product_code", "invoice_number", "order_date", "price", "catalog_price",
                                      "weight", "catalog_weight")
 
@@ -90,12 +90,15 @@ def catalog_scan(products: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _sum_mismatches(left: DataFrame, right: DataFrame, keys: list[str], value: str) -> Column:
-    """Number of keys whose sums of ``value`` differ between two tables (plain join: nulls never match)."""
-    a = left.groupBy(*keys).agg(F.sum(value).alias("_a"))
-    b = right.groupBy(*[F.col(k).alias(f"_r_{k}") for k in keys]).agg(F.sum(value).alias("_b"))
-    cond = [F.col(k) == F.col(f"_r_{k}") for k in keys]
-    joined = a.join(b, cond, "full_outer")
-    return joined.filter(~F.col("_a").eqNullSafe(F.col("_b"))).agg(F.count(F.lit(1))).scalar()
+    """Number of keys that stand in one table only or whose sums of ``value`` differ; null keys are keys like others."""
+    sides = left.select(*keys, F.lit(0).alias("side"), F.col(value).alias("v")).unionByName(
+        right.select(*keys, F.lit(1).alias("side"), F.col(value).alias("v")))
+
+    def of(side: int) -> Column:
+        return F.when(F.col("side") == side, F.col("v"))
+
+    sums = sides.groupBy(*keys).agg(F.sum(of(0)).alias("a"), F.sum(of(1)).alias("b"), F.count_distinct("side").alias("sides"))
+    return sums.filter((F.col("sides") < 2) | ~F.col("a").eqNullSafe(F.col("b"))).agg(F.count(F.lit(1))).scalar()
 
 
 def _orphans(facts: DataFrame, dim: DataFrame, key: str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from dukaflow import functions as fn
 
 
@@ -47,3 +49,19 @@ def test_local_date_and_time(spark):
         fn.local_date("t").alias("d"), fn.local_time("t").alias("m")).collect()
     assert (rows[0].d, rows[0].m) == (dt.date(2024, 1, 1), 1_800_000_000)
     assert (rows[1].d, rows[1].m) == (dt.date(2024, 6, 30), 86_399_999_999)
+
+
+def test_totals_too_large_for_their_column(spark):
+    rows = spark.createDataFrame([(2_000_000_000, Decimal("9999999999.99"), Decimal("1.50")), (2, Decimal("3.00"), Decimal("6.00"))],
+                                 "quantity int, price decimal(18,2), total decimal(18,2)")
+    got = rows.select(fn.line_amount("quantity", "price").alias("a"),
+                      (F.col("total") == fn.exact_product("quantity", "price")).alias("same")).collect()
+    assert [tuple(r) for r in got] == [(None, False), (Decimal("6.00"), True)]
+
+
+def test_only_a_lone_json_object_counts(spark):
+    # Deliberately broken messages, made up for this test.
+    objects = ['{}', ' {"a": [1, {"b": null}]}\n', '{"a": "]"}']
+    others = ['{"a":1},0]', '{"a":1}]', '{"a":1}],[0', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1', '[{"a":1}]', '1', '"{}"', '', ' ', 'null', None]
+    got = spark.createDataFrame([(x,) for x in objects + others], "x string").select(fn.is_json_object("x").alias("o")).collect()
+    assert [r.o for r in got] == [True] * len(objects) + [False] * len(others)
