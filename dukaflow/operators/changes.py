@@ -117,7 +117,8 @@ def flatten_record(df: DataFrame, record: str = "record") -> DataFrame:
     return df.select(*others, f"{record}.*")
 
 
-def _line_columns(rec: Column) -> list[Column]:
+def line_columns(rec: Column) -> list[Column]:
+    """The typed columns of a line from its parsed record."""
     out = []
     for name in LINE_COLUMNS:
         c = rec[name]
@@ -152,7 +153,7 @@ def decode_lines(messages: DataFrame, keep: tuple[str, ...] = ("partition", "off
                              is_json_object(text).alias("_is_object"),
                              decode_json(text, LINE_JSON_SCHEMA).alias("_rec"))
     rec = F.col("_rec")
-    out = parsed.select(*keep, "value", "_is_object", *_line_columns(rec))
+    out = parsed.select(*keep, "value", "_is_object", *line_columns(rec))
     reason = reject_reason(F.col("value"), F.col("_is_object"), F.col("crm"), F.col("invoice_number"),
                            F.col("order_date"), F.col("product_code"))
     return out.withColumn("reason", reason).drop("_is_object")
@@ -278,7 +279,7 @@ def transaction_envelopes(envelopes: DataFrame, topic: str = TRANSACTIONS_TOPIC,
               .when(F.col("op") == "d", F.lit("delete"))
               .when(F.col("op").isin(*INSERT_OPS) & F.col("after").isNotNull(), F.lit("line"))
               .otherwise(F.lit("undecodable")))
-    return env.select(*keep, "op", status.alias("status"), *_line_columns(F.col("after")))
+    return env.select(*keep, "op", status.alias("status"), *line_columns(F.col("after")))
 
 
 def account_events(envelopes: DataFrame) -> DataFrame:
