@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukaflow.jobs.orders import ENRICH_LINES_SQL
-from dukaflow.jobs.sqlparts import INVOICE_KEY, KEYED_LINES
+from dukaflow.jobs.sqlparts import ACCEPTED_LINES, INVOICE_KEY, KEYED_LINES, LINE_COLUMN_LIST
 from dukaflow.jobs.star import (
     DAILY_PRODUCT_UNITS_SQL,
     DIM_CUSTOMER_SQL,
@@ -18,15 +18,15 @@ from dukaflow.jobs.star import (
     INVOICE_TOTALS_SQL,
     SHIPMENT_WEIGHTS_SQL,
 )
-from dukaflow.operators import star
-from dukaflow.plans import backfill, etl
+from dukaflow.operators import changes, star
+from dukaflow.plans import backfill, etl, refresh
 from dukaflow.plans import warehouse as plans
-from dukaflow.plans.staging import build_staging, staging_counts
+from dukaflow.plans.staging import build_staging, stage_batch, staging_counts
 from dukaflow.plans.staging import compact_staging as compact
 from dukaflow.schemas import WAREHOUSE_TABLES
 from dukaflow.session import new_run_dir
 from dukaflow.sinks.store import TableStore
-from dukaflow.sources import read_catalogs, read_input
+from dukaflow.sources import read_catalogs, read_input, scan_parallel
 from dukaflow.sources.tables import table_path
 
 # Lines dated before this day form the existing customer dimension that a batch is merged into.
@@ -136,6 +136,20 @@ def incremental_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
                                products, existing_lines=table_path(tables_dir, "transaction_lines"))
 
 
+def refresh_changed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse of the transaction table brought up to date with the change topic's lines; rows written per table."""
+    staging, warehouse = _stores(spark, "refresh_changed_rows")
+    build_staging(staging, _lines(spark, tables_dir))
+    refresh.refresh_changed_rows(staging, warehouse)
+    accepted, _ = changes.decode_messages(scan_parallel(read_input(spark, tables_dir, "change_messages")))
+    accepted = accepted.persist()
+    try:
+        stage_batch(staging, accepted, 0, "new lines")
+        return refresh.refresh_changed_rows(staging, warehouse)
+    finally:
+        accepted.unpersist()
+
+
 # ---------------------------------------------------------------- SQL
 
 STAR_SQL = {
@@ -179,6 +193,28 @@ def _fill_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+# The transaction table together with the lines of the change topic.
+_WITH_NEW_LINES = (f"(SELECT {LINE_COLUMN_LIST} FROM transaction_lines UNION ALL SELECT "
+                   f"{LINE_COLUMN_LIST.replace('invoice_number', 'CAST(invoice_number AS VARCHAR)')} FROM {ACCEPTED_LINES})")
+
+
+def _refresh_sql() -> str:
+    parts = []
+    for name, spec in WAREHOUSE_TABLES.items():
+        valid = " AND ".join(f"{c} IS NOT NULL" for c in spec.required)
+        before, after = (f"(SELECT * FROM ({sql}) WHERE {valid})" for sql in (STAR_SQL[name], _over(STAR_SQL[name], _WITH_NEW_LINES)))
+        key = spec.key[0]
+        differ = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in spec.columns if c not in spec.key)
+        both = f"a.{key} IS NOT NULL AND b.{key} IS NOT NULL"
+        cases = {"inserted": f"b.{key} IS NULL", "updated": f"{both} AND ({differ})", "deleted": f"a.{key} IS NULL",
+                 "unchanged": f"{both} AND NOT ({differ})"}
+        parts.append(f"SELECT '{spec.name}' AS table_name, "
+                     + ", ".join(f"CAST(count(*) FILTER (WHERE {c}) AS BIGINT) AS {n}" for n, c in cases.items())
+                     + f" FROM {before} b FULL JOIN {after} a ON " + " AND ".join(f"a.{k} = b.{k}" for k in spec.key))
+    return "\nUNION ALL\n".join(parts)
+
+
+REFRESH_CHANGED_ROWS_SQL = _refresh_sql()
 PUBLISH_ANY_FORMAT_SQL = _fill_sql()
 BATCH_STAR_SCHEMA_SQL = _counts_sql()
 BACKFILL_BY_DAY_SQL = BATCH_STAR_SCHEMA_SQL

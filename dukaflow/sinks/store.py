@@ -119,8 +119,8 @@ class TableStore:
                 **self.options).mode("errorifexists").save(f"{self.root}/{name}/{commit_id}")
             return name, int(seen.get["rows"])
 
-        if len(tables) == 1:
-            return dict([write(next(iter(tables.items())))])
+        if len(tables) < 2:
+            return dict(map(write, tables.items()))
         with ThreadPoolExecutor(max_workers=min(len(tables), MAX_PARALLEL_WRITES)) as pool:
             return dict(f.result() for f in [pool.submit(write, item) for item in tables.items()])
 
