@@ -13,7 +13,7 @@ from dukaflow.jobs.sqlparts import (
     json_integer,
     json_object_or_null,
 )
-from dukaflow.operators import changes, sequences
+from dukaflow.operators import changes, sequences, topics
 from dukaflow.session import new_run_dir, work_root
 from dukaflow.sinks.store import TableStore
 from dukaflow.sources import TopicSource, read_input, scan_parallel, topic_batch
@@ -64,6 +64,18 @@ def late_arrivals(spark: SparkSession, tables_dir: str, allowed_days: int = 1) -
             .select("partition", "offset", "order_date", "seen_date", days.cast("int").alias("days_late")))
 
 
+def message_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types that the change topics carry, and which of them decoding keeps."""
+    return topics.message_field_report(_messages(spark, tables_dir))
+
+
+def capture_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long lines took from the shop to the topic, per day of arrival."""
+    work_root(spark)
+    # Two small columns, read several times: decode the JSON once.
+    return topics.capture_delay(topics.capture_delays(_messages(spark, tables_dir)).checkpoint())
+
+
 def change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every transaction row as a flat JSON change record."""
     return changes.change_records(read_input(spark, tables_dir, "transaction_lines"))
@@ -111,6 +123,34 @@ FROM (SELECT "partition", "offset", order_date,
 WHERE seen_date IS NOT NULL AND seen_date - order_date > 1
 """
 
+_OBJECTS = ("(SELECT topic, timestamp, " + json_object_or_null("decode(value)") + " AS j FROM change_messages)")
+_TEXT_FIELDS = "'customer_name', 'crm', 'location', 'invoice_number', 'product_name', 'product_code'"
+_NUMBER_FIELDS = ("'credit_limit', 'invoice_number', 'order_date', 'order_time', 'quantity', 'weight', 'total_weight', "
+                  "'price', 'total_price'")
+
+MESSAGE_FIELD_REPORT_SQL = f"""
+SELECT topic, field, json_type, CAST(count(*) AS BIGINT) AS messages, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+       topic = 'shopdb.public.transactions' AND (
+         json_type = 'null' AND field IN ({_TEXT_FIELDS}, {_NUMBER_FIELDS}) OR json_type = 'string' AND field IN ({_TEXT_FIELDS})
+         OR json_type = 'number' AND field IN ({_NUMBER_FIELDS})) AS fits
+FROM (SELECT topic, timestamp, field, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                                             WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+      FROM (SELECT topic, timestamp, field, json_type(j, '$."' || field || '"') AS t
+            FROM (SELECT topic, timestamp, j, unnest(json_keys(j)) AS field FROM {_OBJECTS} WHERE j IS NOT NULL)))
+GROUP BY 1, 2, 3
+"""
+
+CAPTURE_DELAY_SQL = f"""
+SELECT arrival_date, CAST(count(*) AS BIGINT) AS messages, quantile_disc(delay, 0.5) AS median_delay,
+       quantile_disc(delay, 0.99) AS p99_delay, max(delay) AS max_delay
+FROM (SELECT CAST(timezone('UTC', m.timestamp) + INTERVAL 3 HOUR AS DATE) AS arrival_date,
+             epoch_us(m.timestamp) + 10800000000 - (order_date - DATE '1970-01-01') * 86400000000 - order_time AS delay
+      FROM {DECODED_MESSAGES} d JOIN change_messages m ON m.topic = 'shopdb.public.transactions'
+           AND m."partition" = d."partition" AND m."offset" = d."offset"
+      WHERE reason IS NULL AND order_time >= 0 AND order_time < 86400000000)
+GROUP BY 1
+"""
+
 _ENVELOPES = ("(SELECT topic, \"partition\", \"offset\", value IS NULL AS tombstone, "
               + json_object_or_null("decode(value)") + " AS j FROM change_envelopes)")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dukaflow.jobs.sqlparts import INVOICE_KEY
 from dukaflow.operators import quality
 from dukaflow.operators.changes import LINE_COLUMNS
+from dukaflow.plans import repair
 from dukaflow.session import new_run_dir
 from dukaflow.sinks.store import TableStore
 from dukaflow.sources import read_catalogs, read_input
@@ -28,6 +29,13 @@ def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_lines(_lines(spark, tables_dir))
 
 
+def repair_double_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transaction table without its repeated lines, staging rebuilt from it; the sales that had been overstated."""
+    root = new_run_dir(spark, "repair_double_inserts")
+    return repair.repair_double_inserts(TableStore(spark, f"{root}/source"), TableStore(spark, f"{root}/staging"),
+                                        _lines(spark, tables_dir))
+
+
 def price_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     products, _ = read_catalogs(spark, tables_dir)
     return quality.price_mismatches(_lines(spark, tables_dir), products)
@@ -60,6 +68,15 @@ SELECT invoice_number, order_date, order_time, product_code, quantity, CAST(coun
 FROM transaction_lines GROUP BY {", ".join(LINE_COLUMNS)} HAVING count(*) > 1
 """
 
+REPAIR_DOUBLE_INSERTS_SQL = f"""
+SELECT k AS invoice_number, order_date, product_code, CAST(sum(total_price) AS DOUBLE) AS total_amount,
+       CAST(sum(total_weight) AS DOUBLE) AS total_weight, CAST(sum(copies - 1) AS BIGINT) AS removed_lines,
+       CAST(sum(total_price * (copies - 1)) FILTER (WHERE copies > 1) AS DOUBLE) AS excess_amount
+FROM (SELECT {", ".join(LINE_COLUMNS)}, {_KEY} AS k, CAST(count(*) AS INTEGER) AS copies
+      FROM transaction_lines GROUP BY ALL)
+GROUP BY 1, 2, 3 HAVING sum(copies - 1) > 0
+"""
+
 PRICE_MISMATCHES_SQL = """
 SELECT l.product_code, l.invoice_number, l.order_date, l.price, p.price AS catalog_price,
        l.weight, p.weight AS catalog_weight

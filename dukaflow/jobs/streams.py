@@ -32,7 +32,7 @@ from dukaflow.session import new_run_dir
 from dukaflow.sinks.store import TableStore
 from dukaflow.sources import TopicSource
 from dukaflow.sources.tables import table_path
-from dukaflow.streaming import envelopes, running
+from dukaflow.streaming import envelopes, late, running
 from dukaflow.streaming.capture import TOPIC_TABLE, capture_transactions as capture
 from dukaflow.streaming.staging import stream_raw, stream_star_schema as stage_stream
 
@@ -114,6 +114,13 @@ def stream_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging_counts(store, (*star.STAR_TABLE_NAMES, REJECTED))
 
 
+def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that came after their day was closed, with the staging rows they changed."""
+    store, ckpt = _run(spark, "stream_late_lines")
+    late.stream_late_lines(spark, _topic(tables_dir), store, ckpt)
+    return late.changed_rows(store)
+
+
 def capture_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every transaction row, captured as a stream, published once as a flat JSON record."""
     store, ckpt = _run(spark, "capture_transactions")
@@ -169,6 +176,32 @@ SELECT CAST(count(DISTINCT invoice_number) AS BIGINT) AS invoices, CAST(count(*)
 FROM {ACCEPTED_LINES}
 """
 
+def _late_sql() -> str:
+    """Late lines joined with each table's groups; of "latest" tables, with the lines that rank first."""
+    position = "m.\"partition\" = a.\"partition\" AND m.\"offset\" = a.\"offset\" AND m.topic = 'shopdb.public.transactions'"
+    lines = (f"SELECT a.*, CASE WHEN order_time >= 0 AND order_time < 86400000000 THEN order_time END AS t, "
+             f"CAST(timezone('UTC', m.timestamp) + INTERVAL 3 HOUR AS DATE) - 7 AS open_from "
+             f"FROM {ACCEPTED_LINES} a JOIN change_messages m ON {position}")
+    columns = {"invoice_number": "BIGINT", "product_code": "VARCHAR", "crm": "VARCHAR", "location": "VARCHAR"}
+    sums = {"total_amount": ("total_price", "DOUBLE"), "total_weight": ("total_weight", "DOUBLE"), "total_quantity": ("quantity", "BIGINT")}
+    order = "order_date DESC NULLS LAST, t DESC NULLS LAST, invoice_number DESC NULLS LAST"
+    ranks = {"time": "t DESC NULLS LAST",
+             "customer": f"{order}, customer_name DESC NULLS LAST, credit_limit DESC NULLS LAST, location DESC NULLS LAST",
+             "products": f"{order}, product_name DESC NULLS LAST, weight DESC NULLS LAST"}
+    parts = []
+    for name, table in star.STAR_TABLES.items():
+        group = f"PARTITION BY {', '.join(table.key)}"
+        keys = ", ".join(c if c in table.key else f"CAST(NULL AS {kind}) AS {c}" for c, kind in columns.items())
+        totals = ", ".join(f"CAST(sum({of}) OVER ({group}) AS {kind}) AS {c}" if c in table.values and table.kind == "sum"
+                           else f"CAST(NULL AS {kind}) AS {c}" for c, (of, kind) in sums.items())
+        place = f"rank() OVER ({group} ORDER BY {ranks[name]})" if name in ranks else "1"
+        parts.append(f"SELECT * EXCLUDE (place) FROM (SELECT \"partition\", \"offset\", '{name}' AS table_name, order_date, open_from, "
+                     f"{keys}, {totals}, {place} AS place FROM lines) WHERE place = 1 AND order_date < open_from")
+    return f"WITH lines AS ({lines})\n" + "\nUNION ALL\n".join(parts)
+
+
+STREAM_LATE_LINES_SQL = _late_sql()
+
 STREAM_QUARANTINE_SQL = f"""
 SELECT "partition", "offset", v AS value, reason FROM {DECODED_MESSAGES} WHERE reason IS NOT NULL
 """

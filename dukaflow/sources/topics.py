@@ -52,7 +52,8 @@ def stream_path(path: str) -> str:
     return f"{p[:-1]}[{p[-1]}]"
 
 
-def stream_scan(spark: SparkSession, source: TopicSource) -> DataFrame:
+def stream_scan(spark: SparkSession, source: TopicSource,
+                columns: tuple[str, ...] = ("key", "value", "topic", "partition", "offset")) -> DataFrame:
     """Subscribe to one topic as an unbounded stream of raw key/value bytes with positions."""
     if source.format == "kafka":
         reader = (spark.readStream.format("kafka")
@@ -69,8 +70,7 @@ def stream_scan(spark: SparkSession, source: TopicSource) -> DataFrame:
         for k, v in source.options.items():
             reader = reader.option(k, v)
         df = reader.parquet(stream_path(source.path))
-    return df.filter(F.col("topic") == F.lit(source.topic)).select(
-        "key", "value", "topic", "partition", "offset")
+    return df.filter(F.col("topic") == F.lit(source.topic)).select(*columns)
 
 
 def topic_batch(spark: SparkSession, source: TopicSource, all_topics: bool = False) -> DataFrame:
