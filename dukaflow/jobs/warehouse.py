@@ -19,7 +19,7 @@ from dukaflow.jobs.star import (
     SHIPMENT_WEIGHTS_SQL,
 )
 from dukaflow.operators import changes, star
-from dukaflow.plans import backfill, etl, refresh
+from dukaflow.plans import backfill, etl, refresh, upsert
 from dukaflow.plans import warehouse as plans
 from dukaflow.plans.staging import build_staging, stage_batch, staging_counts
 from dukaflow.plans.staging import compact_staging as compact
@@ -94,11 +94,12 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer dimension of older lines merged with a batch of all later (or undated) lines."""
-    staging, _ = _stores(spark, "upsert_latest")
+    store = TableStore(spark, new_run_dir(spark, "upsert_latest"))
     lines = _lines(spark, tables_dir)
     old = F.col("order_date") < F.lit(UPSERT_SPLIT)
-    build_staging(staging, lines.filter(old), ("customer",))
-    return plans.upsert_latest(staging, lines.filter(~old | F.col("order_date").isNull()))
+    for batch in (lines.filter(old), lines.filter(~old | F.col("order_date").isNull())):
+        upsert.upsert_latest(store, batch)
+    return upsert.read_latest(store)
 
 
 def star_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,18 +279,21 @@ _KEY = INVOICE_KEY.format(c="invoice_number")
 _LOCAL = "(timezone('UTC', ordered_at) + INTERVAL 3 HOUR)"
 
 # Lines an intake run appends: kept enriched request lines, numbered after the existing invoices.
-INGEST_ORDERS_SQL = f"""
+_INGEST_SQL = f"""
 WITH e AS (SELECT * FROM ({ENRICH_LINES_SQL}) WHERE quantity IS NOT NULL AND ordered_at IS NOT NULL),
      o AS (SELECT order_id, CAST(min(timezone('UTC', ordered_at)) + INTERVAL 3 HOUR AS DATE) AS d
            FROM e GROUP BY 1),
      b AS (SELECT coalesce(max({_KEY}), 0) AS base FROM transaction_lines),
      n AS (SELECT order_id, base + row_number() OVER (ORDER BY d ASC NULLS LAST, order_id) AS num FROM o, b)
-SELECT customer_name, crm, credit_limit, location, printf('INV%05d', num) AS invoice_number,
+SELECT {{ids}}customer_name, crm, credit_limit, location, printf('INV%05d', num) AS invoice_number,
        CAST({_LOCAL} AS DATE) AS order_date,
        epoch_us({_LOCAL}) - epoch_us(CAST(CAST({_LOCAL} AS DATE) AS TIMESTAMP)) AS order_time,
        product_name, product_code, quantity, weight, total_weight, price, total_price
 FROM e JOIN n USING (order_id)
 """
+INGEST_ORDERS_SQL = _INGEST_SQL.format(ids="")
+# With all requests in one micro-batch, orders are numbered as in one intake run.
+STREAM_ORDER_INTAKE_SQL = _INGEST_SQL.format(ids="order_id, line_no, ")
 
 _ALL_LINES = ("(SELECT customer_name, crm, credit_limit, location, invoice_number, order_date, order_time, "
               "product_name, product_code, quantity, weight, total_weight, price, total_price "

@@ -6,18 +6,26 @@ lines contribute their own staged rows (partial sums, latest candidates);
 the last completed date, so a stopped backfill resumes after it.  Because
 staged rows merge on read, the final tables equal a full batch build for any
 chunking and any order.
+
+The lines are first laid out by date, in one pass over the source.  A commit then
+reads only the files and row groups that hold its dates, and reads them once for all
+tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dukaflow.plans.staging import stage_batch
 from dukaflow.sinks.store import TableStore
 
+BY_DATE = "lines_by_date"
+# After the date, columns that spread a date with very many lines over several files.
+_LAYOUT = ("order_date", "order_time", "invoice_number")
 _NULL_CHUNK = "null"
 _WRITER = "backfill"
 
@@ -38,13 +46,29 @@ def _progress(store: TableStore) -> tuple[dt.date | None, bool]:
     return last, null_done
 
 
+def _lay_out(store: TableStore, lines: DataFrame) -> DataFrame:
+    if not store.exists(BY_DATE):
+        store.replace({BY_DATE: lines.repartitionByRange(*_LAYOUT).sortWithinPartitions(*_LAYOUT)}, note="lay out")
+    return store.read(BY_DATE)
+
+
+def _stage(store: TableStore, part: DataFrame, note: str, by: tuple[str, ...] = ()) -> None:
+    part = part.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        part.count()  # read once, before the tables are written side by side
+        stage_batch(store, part, store.next_batch_id(_WRITER), _WRITER, by=by, note=note)
+    finally:
+        part.unpersist()
+
+
 def backfill_by_day(store: TableStore, lines: DataFrame, days_per_commit: int = 1,
                     max_commits: int | None = None) -> bool:
     """Merge ``lines`` into the staging tables date by date; True once every chunk is done.
 
     ``max_commits`` bounds one run (a backfill window); the next run resumes
-    after the last completed date.
+    after the last completed date, over the lines that the first run laid out.
     """
+    lines = _lay_out(store, lines)
     last, null_done = _progress(store)
     # The list of distinct dates is one row per calendar day: small and bounded.
     dates = sorted(r[0] for r in lines.select("order_date").filter(F.col("order_date").isNotNull())
@@ -56,11 +80,10 @@ def backfill_by_day(store: TableStore, lines: DataFrame, days_per_commit: int =
         if max_commits is not None and commits >= max_commits:
             return False
         part = lines.filter(F.col("order_date").between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        stage_batch(store, part, store.next_batch_id(_WRITER), _WRITER, by=("order_date",), note=chunk[-1].isoformat())
+        _stage(store, part, chunk[-1].isoformat(), by=("order_date",))
         commits += 1
     if not null_done:
         if max_commits is not None and commits >= max_commits:
             return False
-        stage_batch(store, lines.filter(F.col("order_date").isNull()), store.next_batch_id(_WRITER), _WRITER,
-                    note=_NULL_CHUNK)
+        _stage(store, lines.filter(F.col("order_date").isNull()), _NULL_CHUNK)
     return True

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dukaflow.jobs import warehouse as jobs
 from dukaflow.operators import star
-from dukaflow.plans import backfill, etl
+from dukaflow.plans import backfill, etl, upsert
 from dukaflow.plans import warehouse as plans
 from dukaflow.plans.staging import build_staging, read_staging
 from dukaflow.sinks.store import TableStore
@@ -77,6 +77,8 @@ def test_backfill_does_not_depend_on_chunking_and_resumes(spark, small):
     assert len(weekly.committed_batches("backfill")) == 3
     assert backfill.backfill_by_day(TableStore(spark, weekly.root), lines, 7)
     weekly.refresh()
+    # The lines were laid out by date once, by the first run.
+    assert len(weekly.paths(backfill.BY_DATE)) == 1
     for name in star.STAR_TABLE_NAMES:
         assert normalized(read_staging(weekly, name).collect()) == normalized(read_staging(whole, name).collect())
 
@@ -122,8 +124,11 @@ def test_upsert_latest_laws(spark, small):
     results = []
     for order in ((new,), (new, new), (part_a, part_b), (part_b, part_a)):
         target = TableStore(spark, tempfile.mkdtemp(prefix="upsert-"))
-        build_staging(target, old, ("customer",))
-        for batch in order:
-            merged = plans.upsert_latest(target, batch)
-        results.append(normalized(merged.collect()))
+        for batch in (old, *order):
+            upsert.upsert_latest(target, batch)
+        results.append(normalized(upsert.read_latest(target).collect()))
     assert all(r == whole for r in results)
+    # One customer's lines rewrite one part.
+    one = new.filter(F.col("crm") == new.filter("crm is not null").first().crm)
+    assert upsert.upsert_latest(target, one) == 1 and upsert.upsert_latest(target, one.limit(0)) == 0
+    assert normalized(upsert.read_latest(target).collect()) == whole
