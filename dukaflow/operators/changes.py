@@ -142,6 +142,16 @@ def reject_reason(value_text: Column, is_object: Column, crm: Column, inv: Colum
             .when(product_code.isNull(), F.lit(REJECT_REASONS[6])))
 
 
+def _computed(**columns: Column) -> Column:
+    """Columns that are computed once.
+
+    The optimizer moves a filter below the projection it reads, and would decode a
+    message there once for every field that the filter names.  It can't move one
+    below a generator.
+    """
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
+
+
 def decode_lines(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Topic rows -> one row each: ``keep`` columns, ``value`` text, decoded line, ``reason``.
 
@@ -150,8 +160,7 @@ def decode_lines(messages: DataFrame, keep: tuple[str, ...] = ("partition", "off
     """
     text = F.col("value").cast("string")
     parsed = messages.select(*keep, text.alias("value"),
-                             is_json_object(text).alias("_is_object"),
-                             decode_json(text, LINE_JSON_SCHEMA).alias("_rec"))
+                             _computed(_is_object=is_json_object(text), _rec=decode_json(text, LINE_JSON_SCHEMA)))
     rec = F.col("_rec")
     out = parsed.select(*keep, "value", "_is_object", *line_columns(rec))
     reason = reject_reason(F.col("value"), F.col("_is_object"), F.col("crm"), F.col("invoice_number"),
@@ -223,8 +232,7 @@ def parse_envelopes(envelopes: DataFrame, keep: tuple[str, ...] = ("topic", "par
     return envelopes.select(
         *keep,
         F.col("value").isNull().alias("tombstone"),
-        is_json_object(text).alias("is_object"),
-        decode_json(text, envelope_schema(image)).alias("_env"),
+        _computed(is_object=is_json_object(text), _env=decode_json(text, envelope_schema(image))),
     ).select(
         *keep, "tombstone", "is_object",
         env["op"].alias("op"),
