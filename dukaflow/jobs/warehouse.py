@@ -110,6 +110,11 @@ def star_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.star_consistency(staging, lines)
 
 
+def warehouse_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why the warehouse holds less than the transaction table: lines and amounts per table and missing column."""
+    return plans.warehouse_shortfall(_lines(spark, tables_dir))
+
+
 def backfill_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging backfilled date by date; final row count per table."""
     staging, _ = _stores(spark, "backfill_by_day")
@@ -216,6 +221,25 @@ def _refresh_sql() -> str:
 
 
 REFRESH_CHANGED_ROWS_SQL = _refresh_sql()
+
+
+def _shortfall_sql() -> str:
+    sources = {"total_amount": "total_price", "total_weight": "total_weight", "total_quantity": "quantity"}
+    parts = []
+    for name, table in star.STAR_TABLES.items():
+        if table.kind == "sum":
+            spec = WAREHOUSE_TABLES[name]
+            inner = {"invoice_number": "inv_key"}
+            group = ", ".join(inner.get(k, k) for k in table.key)
+            values = {c: f"sum({sources[c]}) OVER (PARTITION BY {group})" if c in sources else inner.get(c, c) for c in spec.required}
+            failed = " ".join(f"WHEN {v} IS NULL THEN '{c}'" for c, v in values.items())
+            parts.append(f"SELECT '{spec.name}' AS table_name, f AS failed_column, CAST(count(*) AS BIGINT) AS lines, "
+                         f"CAST(sum(total_price) AS DOUBLE) AS amount "
+                         f"FROM (SELECT total_price, CASE {failed} END AS f FROM {KEYED_LINES}) GROUP BY ALL")
+    return "\nUNION ALL\n".join(parts)
+
+
+WAREHOUSE_SHORTFALL_SQL = _shortfall_sql()
 PUBLISH_ANY_FORMAT_SQL = _fill_sql()
 BATCH_STAR_SCHEMA_SQL = _counts_sql()
 BACKFILL_BY_DAY_SQL = BATCH_STAR_SCHEMA_SQL
