@@ -170,8 +170,8 @@ FROM (SELECT "partition", "offset", json_extract_string(j, '$.source.schema') AS
 WHERE sch IS NOT NULL AND tbl IS NOT NULL AND sch || '.' || tbl IN ('public.transactions')
 """
 
-MIRROR_CUSTOMER_ACCOUNTS_SQL = f"""
-SELECT crm, customer_name, location, credit_limit FROM (
+# Account events by customer, the latest as number 1.
+ACCOUNT_EVENTS = f"""(
   SELECT *, row_number() OVER (PARTITION BY crm ORDER BY ts DESC NULLS LAST, lsn DESC NULLS LAST,
                                                         "partition" DESC, "offset" DESC) AS rn
   FROM (SELECT "partition", "offset", json_extract_string(j, '$.op') AS op,
@@ -183,6 +183,9 @@ SELECT crm, customer_name, location, credit_limit FROM (
                json_extract_string(j, '$.after.location') AS location,
                TRY_CAST(json_extract_string(j, '$.after.credit_limit') AS DECIMAL(18, 2)) AS credit_limit
         FROM {_ENVELOPES} WHERE j IS NOT NULL AND json_extract_string(j, '$.source.table') = 'customer_accounts')
-  WHERE crm IS NOT NULL)
+  WHERE crm IS NOT NULL)"""
+
+MIRROR_CUSTOMER_ACCOUNTS_SQL = f"""
+SELECT crm, customer_name, location, credit_limit FROM {ACCOUNT_EVENTS}
 WHERE rn = 1 AND (op IS NULL OR op <> 'd')
 """

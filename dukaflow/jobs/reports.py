@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukaflow.jobs.sqlparts import INVOICE_KEY, KEYED_LINES, latest_rows
-from dukaflow.operators import reports, sequences, sketches
+from dukaflow.operators import forecast, reports, sequences, sketches
 from dukaflow.functions import invoice_key
 from dukaflow.session import work_root
 from dukaflow.sources import read_input
@@ -60,6 +60,11 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_revenue(_lines(spark, tables_dir))
 
 
+def forecast_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units expected per product in the coming four weeks, and forecasts of past weeks beside what was sold."""
+    return forecast.forecast_demand(_lines(spark, tables_dir))
+
+
 def weekly_product_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weekly_product_units(_lines(spark, tables_dir))
 
@@ -250,3 +255,14 @@ SELECT product_a, product_b, invoices,
        CAST(invoices AS DOUBLE) * (SELECT count(DISTINCT inv_key) FROM held) / (CAST(x.n AS DOUBLE) * y.n) AS lift
 FROM pairs JOIN sold x ON x.product_code = product_a JOIN sold y ON y.product_code = product_b
 """
+
+FORECAST_DEMAND_SQL = """
+WITH t AS (SELECT product_code, order_date, quantity, max(order_date) OVER () AS last FROM transaction_lines
+           WHERE product_code IS NOT NULL AND order_date IS NOT NULL),
+     p AS (SELECT DISTINCT last + 1 - 28 * CAST(n AS INTEGER) AS period_start, n FROM t, range(7) r(n))
+SELECT product_code, period_start,
+       CASE WHEN n > 0 THEN CAST(coalesce(sum(quantity) FILTER (order_date >= period_start AND order_date < period_start + 28), 0) AS BIGINT)
+       END AS units,
+       greatest(coalesce(sum(quantity) FILTER (order_date < period_start AND order_date >= period_start - 364), 0) / 13, 0) AS forecast
+FROM t, p GROUP BY product_code, period_start, n HAVING min(order_date) < period_start
+"""

@@ -15,7 +15,9 @@ from dukaflow.jobs.sqlparts import (
     HMS,
     LINE_COLUMN_LIST,
     decoded_line_columns,
+    json_integer,
     json_object_or_null,
+    json_text,
 )
 from dukaflow.jobs.star import (
     DAILY_PRODUCT_UNITS_SQL,
@@ -32,7 +34,7 @@ from dukaflow.session import new_run_dir
 from dukaflow.sinks.store import TableStore
 from dukaflow.sources import TopicSource
 from dukaflow.sources.tables import table_path
-from dukaflow.streaming import envelopes, late, running
+from dukaflow.streaming import envelopes, late, running, stock
 from dukaflow.streaming.capture import TOPIC_TABLE, capture_transactions as capture
 from dukaflow.streaming.staging import stream_raw, stream_star_schema as stage_stream
 
@@ -121,6 +123,13 @@ def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late.changed_rows(store)
 
 
+def track_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock level of each product by day: units moved by the stock topic less units sold."""
+    store, ckpt = _run(spark, "track_stock")
+    stock.track_stock(spark, _topic(tables_dir, topic=stock.MOVES_TOPIC), _topic(tables_dir), store, ckpt)
+    return stock.stock_levels(store)
+
+
 def capture_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every transaction row, captured as a stream, published once as a flat JSON record."""
     store, ckpt = _run(spark, "capture_transactions")
@@ -255,3 +264,16 @@ ENVELOPE_STAR_SCHEMA_SQL = (_counts_over(_ENVELOPE_LINES, star.STAR_TABLE_NAMES)
                               "WHERE op = 'u'"
                             + f"\nUNION ALL\nSELECT 'deletes', CAST(count(*) AS BIGINT) FROM {_TX_ENVELOPES} "
                               "WHERE op = 'd'")
+
+_MOVES = ("(SELECT " + json_text("j", "product_code") + " AS product_code, " + json_integer("j", "qty_delta", "INTEGER") + " AS units, "
+          "CAST(timezone('UTC', \"timestamp\") + INTERVAL 3 HOUR AS DATE) AS day FROM (SELECT \"timestamp\", "
+          + json_object_or_null("decode(value)") + " AS j FROM change_messages WHERE topic = 'shopdb.public.stock_moves'))")
+
+TRACK_STOCK_SQL = f"""
+SELECT product_code, day, CAST(sum(moved) AS BIGINT) AS moved, CAST(sum(sold) AS BIGINT) AS sold,
+       CAST(sum(sum(moved) - sum(sold)) OVER (PARTITION BY product_code ORDER BY day) AS BIGINT) AS level
+FROM (SELECT product_code, day, units AS moved, 0 AS sold FROM {_MOVES} WHERE product_code IS NOT NULL AND units IS NOT NULL
+      UNION ALL
+      SELECT product_code, order_date, 0, quantity FROM {ACCEPTED_LINES} WHERE quantity IS NOT NULL)
+GROUP BY 1, 2
+"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dukaflow.jobs.changes import ACCOUNT_EVENTS
 from dukaflow.jobs.orders import ENRICH_LINES_SQL
 from dukaflow.jobs.sqlparts import ACCEPTED_LINES, INVOICE_KEY, KEYED_LINES, LINE_COLUMN_LIST
 from dukaflow.jobs.star import (
@@ -19,15 +20,17 @@ from dukaflow.jobs.star import (
     SHIPMENT_WEIGHTS_SQL,
 )
 from dukaflow.operators import changes, star
-from dukaflow.plans import backfill, etl, refresh, upsert
+from dukaflow.plans import backfill, erase, etl, ingest, refresh, upsert
 from dukaflow.plans import warehouse as plans
 from dukaflow.plans.staging import build_staging, stage_batch, staging_counts
 from dukaflow.plans.staging import compact_staging as compact
-from dukaflow.schemas import WAREHOUSE_TABLES
+from dukaflow.schemas import LOGISTICS_DIMENSION, WAREHOUSE_TABLES
 from dukaflow.session import new_run_dir
 from dukaflow.sinks.store import TableStore
-from dukaflow.sources import read_catalogs, read_input, scan_parallel
+from dukaflow.sinks.warehouse import read_warehouse
+from dukaflow.sources import TopicSource, read_catalogs, read_input, scan_parallel, topic_batch
 from dukaflow.sources.tables import table_path
+from dukaflow.streaming.envelopes import ACCOUNTS_TOPIC
 
 # Lines dated before this day form the existing customer dimension that a batch is merged into.
 UPSERT_SPLIT = dt.date(2024, 1, 1)
@@ -115,6 +118,16 @@ def warehouse_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.warehouse_shortfall(_lines(spark, tables_dir))
 
 
+def erase_deleted_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipped weights after customers deleted at the source lost their identity in every stored table."""
+    root = new_run_dir(spark, "erase_deleted_customers")
+    source, staging, warehouse = (TableStore(spark, f"{root}/{name}") for name in ("source", "staging", "warehouse"))
+    ingest.create_source_table(source, existing=table_path(tables_dir, "transaction_lines"))
+    accounts = topic_batch(spark, TopicSource(topic=ACCOUNTS_TOPIC, path=table_path(tables_dir, "change_envelopes")))
+    erase.erase_customers(source, staging, warehouse, changes.deleted_accounts(changes.account_events(accounts)))
+    return read_warehouse(warehouse, LOGISTICS_DIMENSION.name)
+
+
 def backfill_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging backfilled date by date; final row count per table."""
     staging, _ = _stores(spark, "backfill_by_day")
@@ -327,3 +340,14 @@ INCREMENTAL_ETL_SQL = _publish_sql(_ALL_LINES, rejected=False)
 
 # The transaction table after one intake run: its old rows plus the appended lines.
 APPEND_TRANSACTIONS_SQL = f"SELECT * FROM {_ALL_LINES}"
+
+_IDENTITY = ", ".join(f"CASE WHEN e.crm IS NULL THEN l.{c} ELSE 'ERASED' END AS {c}" for c in ("crm", "location"))
+
+ERASE_DELETED_CUSTOMERS_SQL = f"""
+SELECT * FROM (
+  SELECT {INVOICE_KEY.format(c="invoice_number")} AS invoice_number, crm, location, CAST(sum(total_weight) AS DOUBLE) AS total_weight
+  FROM (SELECT l.invoice_number, {_IDENTITY}, l.total_weight FROM transaction_lines l
+        LEFT JOIN (SELECT crm FROM {ACCOUNT_EVENTS} WHERE rn = 1 AND op = 'd') e ON l.crm = e.crm)
+  GROUP BY 1, 2, 3)
+WHERE invoice_number IS NOT NULL AND crm IS NOT NULL AND location IS NOT NULL AND total_weight IS NOT NULL
+"""

@@ -308,7 +308,15 @@ ACCOUNT_EVENT_ORDER = ("source_ts_ms", "source_lsn", "partition", "offset")
 ACCOUNT_VALUES = ("deleted", "customer_name", "location", "credit_limit")
 
 
+def _latest_events(events: DataFrame) -> DataFrame:
+    return latest_per_key(events, ("crm",), ACCOUNT_EVENT_ORDER + ACCOUNT_VALUES)
+
+
 def mirror_accounts(events: DataFrame) -> DataFrame:
     """Current customer accounts: the latest event per crm decides; a delete removes the key."""
-    latest = latest_per_key(events, ("crm",), ACCOUNT_EVENT_ORDER + ACCOUNT_VALUES)
-    return latest.filter(~F.col("deleted")).select("crm", "customer_name", "location", "credit_limit")
+    return _latest_events(events).filter(~F.col("deleted")).select("crm", "customer_name", "location", "credit_limit")
+
+
+def deleted_accounts(events: DataFrame) -> DataFrame:
+    """Customers (``crm``) whose account was deleted and not created again."""
+    return _latest_events(events).filter("deleted").select("crm")

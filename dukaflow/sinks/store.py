@@ -14,7 +14,8 @@ while it is being read fails half-way.  ``TableStore`` keeps every write:
   batches for their own.
 
 Readers resolve the log to a list of folders and read them with one scan.
-Nothing is ever deleted; a long-lived table is compacted by replacing it with its merged content, after which older folders are no longer read.
+A long-lived table is compacted by replacing it with its merged content, after which older folders are no longer read.
+Nothing is deleted unless ``remove_outdated`` is called.
 The log is small (one row per commit) and is the only thing read on the
 driver.
 """
@@ -63,6 +64,8 @@ class TableStore:
         self.file_format = file_format
         self.options = options or {}
         self._rows: list[Row] | None = None
+        # Folders that this object has written.
+        self._written: set[str] = set()
 
     # ------------------------------------------------------------- log
 
@@ -114,9 +117,10 @@ class TableStore:
         # small job after another.
         def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
             name, df = item
-            seen = Observation(f"rows_{name}")
+            folder, seen = self.folder(name, commit_id), Observation(f"rows_{name}")
             df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format(self.file_format).options(
-                **self.options).mode("errorifexists").save(f"{self.root}/{name}/{commit_id}")
+                **self.options).mode("errorifexists").save(folder)
+            self._written.add(folder)
             return name, int(seen.get["rows"])
 
         if len(tables) < 2:
@@ -184,6 +188,22 @@ class TableStore:
         """Folder holding the rows that commit ``commit_id`` wrote to table ``name``."""
         return f"{self.root}/{name}/{commit_id}"
 
+    def remove_outdated(self) -> list[str]:
+        """Delete what this object has written and later replaced; DataFrames read from it before fail.
+
+        Returns the other folders that are no longer read: those of earlier runs and
+        those that a table was linked to, which are left alone.
+        """
+        current = {p for t in self.tables() for p in self.paths(t)}
+        outdated = {r.location or self.folder(t, r.commit_id) for r in self._log() if r.kind != "create" for t in r.tables} - current
+        context = self.spark.sparkContext
+        for folder in outdated & self._written:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.remove(folder)
+            outdated.remove(folder)
+        return sorted(outdated)
+
     # ----------------------------------------------------------- reads
 
     def paths(self, name: str) -> list[str]:
