@@ -196,13 +196,15 @@ class TableStore:
         """
         current = {p for t in self.tables() for p in self.paths(t)}
         outdated = {r.location or self.folder(t, r.commit_id) for r in self._log() if r.kind != "create" for t in r.tables} - current
-        context = self.spark.sparkContext
-        for folder in outdated & self._written:
+        context, left = self.spark.sparkContext, []
+        for folder in sorted(outdated):
             path = context._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
-            self._written.remove(folder)
-            outdated.remove(folder)
-        return sorted(outdated)
+            files = path.getFileSystem(context._jsc.hadoopConfiguration())
+            if folder in self._written:
+                files.delete(path, True)
+            elif files.exists(path):
+                left.append(folder)
+        return left
 
     # ----------------------------------------------------------- reads
 

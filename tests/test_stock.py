@@ -28,7 +28,7 @@ def test_only_whole_numbers_of_a_product_are_moves(spark):
               '{"product_code":"a","qty_delta":2147483648}', '{"product_code":7,"qty_delta":5}', '{"product_code":"a"}',
               '{"product_code":"a","qty_delta":5', '[{"product_code":"a","qty_delta":5}]', "", None]
     late = dt.datetime(2023, 12, 31, 21, tzinfo=dt.timezone.utc)  # midnight at the shop
-    messages = spark.createDataFrame([(v and v.encode(), late) for v in values], "value binary, timestamp timestamp")
+    messages = spark.createDataFrame([(None if v is None else v.encode(), late) for v in values], "value binary, timestamp timestamp")
     assert {tuple(r) for r in stock_moves(messages).collect()} == {("a", DAY, -2), (" a", DAY, 0)}
 
 
