@@ -99,7 +99,7 @@ def _near(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
             close = np.bitwise_count(left ^ x) <= radius
             if close.any():
                 found = left[close]
-                one.append(np.full(len(found), x))
+                one.append(np.full(len(found), x, prints.dtype))
                 two.append(found)
                 reached += found.tolist()
                 left = left[~close]

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from dukaflow.llm import (buckets, exact_dedup, language, line_dedup, mixing, neighbours, packing, quality, sharding,
                           simhash, substring_dedup, tokens)
+from dukaflow.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, id string, n long"
 
@@ -106,6 +107,20 @@ def test_variants_meet_for_any_four_bits():
         assert any({a & kept ^ int(f) for f in flips} & {b & kept ^ int(f) for f in flips} for kept, flips in masks)
 
 
+def test_chains_of_fingerprints_are_linked(spark):
+    # Every chain grows three bits at a time, both from fingerprints below and from above 2**63.
+    rng = random.Random(5)
+    chains = []
+    for top in (0, 1 << 63) * 3:
+        start, bits = top | rng.getrandbits(63), rng.sample(range(63), 12)
+        chains.append([start ^ sum(1 << b for b in bits[:k]) for k in range(0, 13, 3)])
+        chains[-1] += [start ^ 1 << b for b in bits]
+    signed = [{p - (p >> 63 << 64) for p in chain} for chain in chains]
+    prints = spark.createDataFrame([(p,) for chain in signed for p in chain], "print long")
+    root = {r.node: r.root for r in components(simhash.near_links(prints)).collect()}
+    assert {p: root.get(p, p) for chain in signed for p in chain} == {p: min(chain) for chain in signed for p in chain}
+
+
 def test_packing_round_trip(docs, rows):
     plain = Tokenizer.from_file(packing.default_tokenizer())
     ids = {r[0]: plain.encode(r[1] or "", add_special_tokens=False).ids + [1] for r in rows}
