@@ -44,10 +44,18 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         "rule", F.col("failing").cast("long").alias("failing"))
 
 
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line once, with the number of its ``copies``; nulls equal nulls.
+
+    Hardly any line has a copy, so counting ahead of the shuffle would only hold
+    nearly every line of a task in memory.  Equal lines are brought together first.
+    """
+    return lines.repartition(*LINE_COLUMNS).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Groups of lines equal in all 14 columns that hold more than one row."""
-    groups = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).cast("long").alias("copies"))
-    return groups.filter(F.col("copies") > 1).select(
+    return counted_lines(lines).filter(F.col("copies") > 1).select(
         "invoice_number", "order_date", "order_time", "product_code", "quantity", "copies")
 
 

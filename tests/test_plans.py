@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from dukaflow.jobs import changes, orders, reports, star
+from dukaflow.jobs import changes, orders, quality, reports, star
 
 
 def _plan(df, mode: str = "simple") -> str:
@@ -33,6 +33,12 @@ def test_sums_aggregate_before_the_shuffle(spark, small):
     assert "partial_sum" in plan
 
 
+def test_copies_are_brought_together_before_they_are_counted(spark, small):
+    plan = _plan(quality.duplicate_lines(spark, small))
+    # A plan is printed from its end to its start.
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_ranking_has_no_window_over_all_orders(spark, small):
     plan = _plan(orders.number_invoices(spark, small))
     # The only windows without a partition key run over per-block summaries.
