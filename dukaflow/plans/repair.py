@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dukaflow.operators.changes import LINE_COLUMNS
+from dukaflow.operators.quality import counted_lines
 from dukaflow.operators.star import keyed_lines
 from dukaflow.plans.ingest import TRANSACTIONS
 from dukaflow.plans.staging import build_staging
@@ -34,7 +35,7 @@ def repair_double_inserts(source: TableStore, staging: TableStore, lines: DataFr
     The lines taken out are kept in their own table, with the number of copies
     removed.  Lines are equal if all their columns are; nulls equal nulls.
     """
-    counted = (lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).persist(StorageLevel.DISK_ONLY))
+    counted = counted_lines(lines).persist(StorageLevel.DISK_ONLY)
     try:
         removed = counted.filter("copies > 1").withColumn("copies", F.col("copies") - 1)
         source.replace({TRANSACTIONS: counted.select(*LINE_COLUMNS), REMOVED: removed}, note="repair")
