@@ -7,20 +7,21 @@ the last completed date, so a stopped backfill resumes after it.  Because
 staged rows merge on read, the final tables equal a full batch build for any
 chunking and any order.
 
-The lines are first laid out by date, in one pass over the source.  A commit then
-reads only the files and row groups that hold its dates, and reads them once for all
-tables.
+The lines are first laid out by date, in one pass over the source, with their
+invoice keys.  A commit then reads only the files and row groups that hold its dates,
+and each table only the columns it needs.  Several commits are written in one go,
+since a few dates alone keep no cluster busy.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dukaflow.plans.staging import stage_batch
+from dukaflow.operators import star
 from dukaflow.sinks.store import TableStore
 
 BY_DATE = "lines_by_date"
@@ -28,10 +29,12 @@ BY_DATE = "lines_by_date"
 _LAYOUT = ("order_date", "order_time", "invoice_number")
 _NULL_CHUNK = "null"
 _WRITER = "backfill"
+# Commits written in one go; a stopped run repeats at most these.
+COMMITS_AT_ONCE = 16
 
 
-def _chunks(dates: list[dt.date], size: int) -> list[list[dt.date]]:
-    return [dates[i:i + size] for i in range(0, len(dates), size)]
+def _chunks(items: list, size: int) -> list[list]:
+    return [items[i:i + size] for i in range(0, len(items), size)]
 
 
 def _progress(store: TableStore) -> tuple[dt.date | None, bool]:
@@ -48,17 +51,17 @@ def _progress(store: TableStore) -> tuple[dt.date | None, bool]:
 
 def _lay_out(store: TableStore, lines: DataFrame) -> DataFrame:
     if not store.exists(BY_DATE):
-        store.replace({BY_DATE: lines.repartitionByRange(*_LAYOUT).sortWithinPartitions(*_LAYOUT)}, note="lay out")
+        keyed = star.keyed_lines(lines)
+        store.replace({BY_DATE: keyed.repartitionByRange(*_LAYOUT).sortWithinPartitions("order_date")}, note="lay out")
     return store.read(BY_DATE)
 
 
-def _stage(store: TableStore, part: DataFrame, note: str, by: tuple[str, ...] = ()) -> None:
-    part = part.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        part.count()  # read once, before the tables are written side by side
-        stage_batch(store, part, store.next_batch_id(_WRITER), _WRITER, by=by, note=note)
-    finally:
-        part.unpersist()
+def _stage(store: TableStore, lines: DataFrame, chunks: dict[str, Column]) -> None:
+    """Commit the staged rows of each chunk, given by its note and which lines it has."""
+    part = lines.filter(reduce(Column.__or__, chunks.values()))
+    part = part.withColumn("upto", F.coalesce(*[F.when(inside, F.lit(note)) for note, inside in chunks.items()]))
+    staged = star.contributions(part, by=("upto", "order_date"), keep=("upto",))
+    store.append_split(staged, "upto", list(chunks), _WRITER)
 
 
 def backfill_by_day(store: TableStore, lines: DataFrame, days_per_commit: int = 1,
@@ -75,15 +78,11 @@ def backfill_by_day(store: TableStore, lines: DataFrame, days_per_commit: int =
                    .distinct().collect())
     if last is not None:
         dates = [d for d in dates if d > last]
-    commits = 0
-    for chunk in _chunks(dates, max(1, days_per_commit)):
-        if max_commits is not None and commits >= max_commits:
-            return False
-        part = lines.filter(F.col("order_date").between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        _stage(store, part, chunk[-1].isoformat(), by=("order_date",))
-        commits += 1
+    chunks = [(chunk[-1].isoformat(), F.col("order_date").between(F.lit(chunk[0]), F.lit(chunk[-1])))
+              for chunk in _chunks(dates, max(1, days_per_commit))]
     if not null_done:
-        if max_commits is not None and commits >= max_commits:
-            return False
-        _stage(store, lines.filter(F.col("order_date").isNull()), _NULL_CHUNK)
-    return True
+        chunks.append((_NULL_CHUNK, F.col("order_date").isNull()))
+    now = chunks[:max_commits]
+    for some in _chunks(now, COMMITS_AT_ONCE):
+        _stage(store, lines, dict(some))
+    return len(now) == len(chunks)

@@ -46,6 +46,10 @@ def _row(spec: TableSpec) -> Column:
     return F.struct(*[c for c in spec.columns if c not in spec.key], "failed_column")
 
 
+def _commit_of(store: TableStore, name: str, path: str) -> str:
+    return path.removeprefix(store.folder(name, ""))
+
+
 def _differences(staging: TableStore, warehouse: TableStore, name: str, since: str) -> DataFrame:
     """Keys whose warehouse row has to change, with the row as it is (``old``) and as it should be (``new``)."""
     spec, schema = WAREHOUSE_TABLES[name], star.staged_schema(name)
@@ -53,7 +57,7 @@ def _differences(staging: TableStore, warehouse: TableStore, name: str, since: s
     changed = None
     if since:
         # Folders are named by their commits, which are in order of time.
-        fresh = [p for p in staging.paths(name) if p.rsplit("/", 1)[1] > since]
+        fresh = [p for p in staging.paths(name) if _commit_of(staging, name, p) > since]
         reader = staging.spark.read.schema(schema).format(staging.file_format).options(**staging.options)
         changed = reader.load(fresh).select(*keys).distinct() if fresh else staging.spark.createDataFrame([], schema).select(*keys)
     rows = star.finish(name, star.merge(name, _touched(staged, changed, keys)))
@@ -84,7 +88,7 @@ def refresh_changed_rows(staging: TableStore, warehouse: TableStore) -> DataFram
     """
     notes = [json.loads(n) for n in warehouse.notes(WRITER)]
     last = notes[-1] if notes else {"since": "", "rows": {}}
-    newest = max(p.rsplit("/", 1)[1] for n in WAREHOUSE_TABLES for p in staging.paths(n)) if staging.tables() else ""
+    newest = max(_commit_of(staging, n, p) for n in WAREHOUSE_TABLES for p in staging.paths(n)) if staging.tables() else ""
     report: dict[str, dict[str, int]] = {}
     if newest == last["since"]:
         report = {t: dict.fromkeys(COUNTS[:3], 0) | {"unchanged": n} for t, n in last["rows"].items()}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from dukaflow.operators import star
 from dukaflow.plans import backfill, etl, upsert
 from dukaflow.plans import warehouse as plans
 from dukaflow.plans.staging import build_staging, read_staging
+from dukaflow.schemas import TRANSACTION_LINES
 from dukaflow.sinks.store import TableStore
 from dukaflow.sources import read_catalogs, read_input
 from dukaflow.sources.tables import table_path
@@ -83,6 +86,23 @@ def test_backfill_does_not_depend_on_chunking_and_resumes(spark, small):
         assert normalized(read_staging(weekly, name).collect()) == normalized(read_staging(whole, name).collect())
 
 
+def test_backfill_writes_several_commits_in_one_go(spark):
+    columns = "crm string, invoice_number string, order_date date, product_code string, quantity int, total_price decimal(18,2)"
+    rows = [("CRM1", "INV00001", dt.date(2024, 1, d), "PRO001", d, Decimal(d)) for d in (1, 2, 2, 5)]
+    rows += [(None, "INV00002", dt.date(2024, 1, 9), "PRO001", 1, None), ("CRM1", "INV00003", None, "PRO001", 1, Decimal(1))]
+    lines = spark.createDataFrame(rows, columns)
+    lines = lines.select(*[F.col(f.name) if f.name in lines.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in TRANSACTION_LINES.schema])
+    store = TableStore(spark, tempfile.mkdtemp(prefix="go-"))
+    assert backfill.backfill_by_day(store, lines)
+    assert store.notes("backfill") == ["2024-01-01", "2024-01-02", "2024-01-05", "2024-01-09", "null"]
+    assert len(store.paths("sales")) == 5 and len({p.rsplit("/", 1)[0] for p in store.paths("sales")}) == 1
+    # The fourth date has no customer, so it adds nothing to that table.
+    assert len(store.paths("customer")) == 4 and store.written_rows("sales") == 5
+    for name in star.STAR_TABLE_NAMES:
+        assert normalized(read_staging(store, name).collect()) == normalized(star.build(name, lines).collect())
+
+
 def test_two_incremental_runs_equal_one(spark, small):
     products, customers = read_catalogs(spark, small)
     requests = read_input(spark, small, "order_requests")
