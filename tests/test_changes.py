@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dukaflow.jobs import changes as jobs
 from dukaflow.jobs import operators
 from dukaflow.operators import changes
-from dukaflow.schemas import CHANGE_MESSAGES, TRANSACTIONS_TOPIC
+from dukaflow.schemas import CHANGE_MESSAGES, TRANSACTION_LINES, TRANSACTIONS_TOPIC
 from dukaflow.sources import read_input
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -99,6 +99,24 @@ def test_decoding_edge_cases(spark):
     assert times[0] == "00:00:00" and times[4] == "23:59:59"
 
 
+def test_lines_read_alike_however_they_are_written(spark, capsys):
+    # Invented lines: as they are captured from the table, and with the same fields in another order.
+    line = dict(zip(changes.LINE_COLUMNS, ("A \"é\"", "CRM1", Decimal("1.50"), None, "INV00012", dt.date(2024, 1, 2), 5,
+                                           "P\\n", "PRO001", 2, Decimal("0.500"), Decimal("1.000"), Decimal("3.00"), Decimal("6.00"))))
+    record = changes.change_records(spark.createDataFrame([tuple(line.values())], TRANSACTION_LINES.schema)).first().value
+    fields = record[1:-1].split(",")
+    mistyped = record.replace('"quantity":2', '"quantity":"2"').replace('"INV00012"', "12").replace("1.50", '"1.50"')
+    texts = [record, "{" + ", ".join(fields[::-1]) + "}", mistyped, record + " 1"]
+    decoded = changes.decode_lines(_messages(spark, texts))
+    rows = {r.offset: r for r in decoded.collect()}
+    want = line | {"invoice_number": 12}
+    assert [{c: rows[i][c] for c in want} for i in (0, 1)] == [want, want]
+    assert {c: rows[2][c] for c in want} == want | {"quantity": None, "credit_limit": None}
+    assert [rows[i].reason for i in range(4)] == [None, None, None, "not a JSON object"]
+    decoded.explain(True)
+    assert "to_json" in capsys.readouterr().out  # whole lines are compared before single fields
+
+
 def test_decode_date_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
