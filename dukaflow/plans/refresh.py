@@ -14,6 +14,7 @@ point the next one starts from the right place.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -77,7 +78,7 @@ def _valid(side: str) -> Column:
 def _count(changes: DataFrame) -> dict[str, int]:
     old, new = _valid("old"), _valid("new")
     cases = {"inserted": new & ~old, "updated": new & old, "deleted": old & ~new}
-    return changes.agg(*[F.count(F.when(c, 1)).alias(n) for n, c in cases.items()]).first().asDict()
+    return changes.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.when(c, 1)).alias(n) for n, c in cases.items()]).first().asDict()
 
 
 def refresh_changed_rows(staging: TableStore, warehouse: TableStore) -> DataFrame:
@@ -98,12 +99,13 @@ def refresh_changed_rows(staging: TableStore, warehouse: TableStore) -> DataFram
                    for n in WAREHOUSE_TABLES}
         try:
             tables = {}
-            for name, df in changes.items():
-                spec = WAREHOUSE_TABLES[name]
-                counts = _count(df)
+            with ThreadPoolExecutor(len(changes)) as pool:  # the tables are compared side by side
+                counted = list(pool.map(_count, changes.values()))
+            for (name, df), counts in zip(changes.items(), counted):
+                spec, changed = WAREHOUSE_TABLES[name], counts.pop("rows")
                 before = last["rows"].get(spec.name, 0)
                 report[spec.name] = counts | {"unchanged": before - counts["updated"] - counts["deleted"]}
-                if not df.isEmpty():
+                if changed:
                     tables[spec.name] = df.select(*spec.key, "new.*", F.lit(number).cast("long").alias("refresh"))
             rows = {t: c["inserted"] + c["updated"] + c["unchanged"] for t, c in report.items()}
             warehouse.append(tables, number, WRITER, note=json.dumps({"since": newest, "rows": rows}))
