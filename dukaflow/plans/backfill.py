@@ -7,18 +7,17 @@ the last completed date, so a stopped backfill resumes after it.  Because
 staged rows merge on read, the final tables equal a full batch build for any
 chunking and any order.
 
-The lines are first laid out by date, in one pass over the source, with their
-invoice keys.  A commit then reads only the files and row groups that hold its dates,
-and each table only the columns it needs.  Several commits are written in one go,
-since a few dates alone keep no cluster busy.
+Many commits are written in one go, since a few dates alone keep no cluster busy.
+When all that is left fits in one go, each table reads its columns of the source once.
+Otherwise the lines are first laid out by date, with their invoice keys, and a go then
+reads only the files and row groups that hold its dates.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dukaflow.operators import star
@@ -30,7 +29,7 @@ _LAYOUT = ("order_date", "order_time", "invoice_number")
 _NULL_CHUNK = "null"
 _WRITER = "backfill"
 # Commits written in one go; a stopped run repeats at most these.
-COMMITS_AT_ONCE = 16
+COMMITS_AT_ONCE = 32
 
 
 def _chunks(items: list, size: int) -> list[list]:
@@ -50,18 +49,23 @@ def _progress(store: TableStore) -> tuple[dt.date | None, bool]:
 
 
 def _lay_out(store: TableStore, lines: DataFrame) -> DataFrame:
-    if not store.exists(BY_DATE):
-        keyed = star.keyed_lines(lines)
-        store.replace({BY_DATE: keyed.repartitionByRange(*_LAYOUT).sortWithinPartitions("order_date")}, note="lay out")
+    keyed = star.keyed_lines(lines)
+    store.replace({BY_DATE: keyed.repartitionByRange(*_LAYOUT).sortWithinPartitions("order_date")}, note="lay out")
     return store.read(BY_DATE)
 
 
-def _stage(store: TableStore, lines: DataFrame, chunks: dict[str, Column]) -> None:
-    """Commit the staged rows of each chunk, given by its note and which lines it has."""
-    part = lines.filter(reduce(Column.__or__, chunks.values()))
-    part = part.withColumn("upto", F.coalesce(*[F.when(inside, F.lit(note)) for note, inside in chunks.items()]))
-    staged = star.contributions(part, by=("upto", "order_date"), keep=("upto",))
-    store.append_split(staged, "upto", list(chunks), _WRITER)
+def _stage(store: TableStore, lines: DataFrame, chunks: dict[str, list[dt.date | None]]) -> None:
+    """Commit the staged rows of each chunk, given by its note and its order dates."""
+    days = [(day, k) for k, chunk in enumerate(chunks.values()) for day in chunk]
+    known = [day for day, _ in days if day is not None]
+    # The range lets a scan skip files; the chunk is looked up, as a condition for each would slow down every line.
+    inside = F.col("order_date").between(F.lit(min(known)), F.lit(max(known))) if known else F.lit(False)
+    if len(known) < len(days):
+        inside |= F.col("order_date").isNull()
+    chunk_of = F.broadcast(store.spark.createDataFrame(days, "day date, chunk int"))
+    part = lines.filter(inside).join(chunk_of, F.col("order_date").eqNullSafe(F.col("day"))).drop("day")
+    staged = star.contributions(part, by=("chunk", "order_date"), keep=("chunk",))
+    store.append_split(staged, "chunk", list(chunks), _WRITER)
 
 
 def backfill_by_day(store: TableStore, lines: DataFrame, days_per_commit: int = 1,
@@ -69,19 +73,22 @@ def backfill_by_day(store: TableStore, lines: DataFrame, days_per_commit: int =
     """Merge ``lines`` into the staging tables date by date; True once every chunk is done.
 
     ``max_commits`` bounds one run (a backfill window); the next run resumes
-    after the last completed date, over the lines that the first run laid out.
+    after the last completed date, over the lines that an earlier run laid out, if any did.
     """
-    lines = _lay_out(store, lines)
+    laid_out = store.exists(BY_DATE)
+    if laid_out:
+        lines = store.read(BY_DATE)
     last, null_done = _progress(store)
     # The list of distinct dates is one row per calendar day: small and bounded.
     dates = sorted(r[0] for r in lines.select("order_date").filter(F.col("order_date").isNotNull())
                    .distinct().collect())
     if last is not None:
         dates = [d for d in dates if d > last]
-    chunks = [(chunk[-1].isoformat(), F.col("order_date").between(F.lit(chunk[0]), F.lit(chunk[-1])))
-              for chunk in _chunks(dates, max(1, days_per_commit))]
+    chunks = [(chunk[-1].isoformat(), chunk) for chunk in _chunks(dates, max(1, days_per_commit))]
     if not null_done:
-        chunks.append((_NULL_CHUNK, F.col("order_date").isNull()))
+        chunks.append((_NULL_CHUNK, [None]))
+    if len(chunks) > COMMITS_AT_ONCE and not laid_out:
+        lines = _lay_out(store, lines)
     now = chunks[:max_commits]
     for some in _chunks(now, COMMITS_AT_ONCE):
         _stage(store, lines, dict(some))

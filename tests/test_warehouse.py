@@ -103,6 +103,18 @@ def test_backfill_writes_several_commits_in_one_go(spark):
         assert normalized(read_staging(store, name).collect()) == normalized(star.build(name, lines).collect())
 
 
+def test_backfill_lays_lines_out_only_for_several_goes(spark):
+    rows = [("CRM1", "INV00001", dt.date(2024, 1, 1) + dt.timedelta(d), "PRO001") for d in range(backfill.COMMITS_AT_ONCE)]
+    lines = spark.createDataFrame(rows, "crm string, invoice_number string, order_date date, product_code string")
+    lines = lines.select(*[F.col(f.name) if f.name in lines.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in TRANSACTION_LINES.schema])
+    for days, laid_out in ((2, False), (1, True)):
+        store = TableStore(spark, tempfile.mkdtemp(prefix="goes-"))
+        assert backfill.backfill_by_day(store, lines, days)
+        assert store.exists(backfill.BY_DATE) == laid_out
+        assert normalized(read_staging(store, "sales").collect()) == normalized(star.fact_sales(lines).collect())
+
+
 def test_two_incremental_runs_equal_one(spark, small):
     products, customers = read_catalogs(spark, small)
     requests = read_input(spark, small, "order_requests")
